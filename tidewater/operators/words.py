@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.strings import ascii_whitespace_tokens
+from tidewater.session import ship_package
+
+ship_package()
 
 
 def tokens(lines: DataFrame, col: str = "value") -> DataFrame:

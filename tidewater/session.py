@@ -69,3 +69,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint folder for job outputs."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_package() -> None:
+    """Send this package's code with pickled functions instead of by reference.
+
+    Python tasks (pandas functions) then run on executors that do not have
+    the package installed. Installing it there, or ``--py-files``, works too.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
