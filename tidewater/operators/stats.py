@@ -38,34 +38,38 @@ def long_values(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair: ``(col_a, col_b, corr)``.
 
-    One aggregate computes all variances and the covariances of the upper
-    triangle. ``corr`` is NULL when either column is constant (or has fewer
-    than two rows); the diagonal of a non-constant column is exactly 1.
-    Rows with a missing value in a pair are left out of that pair's sums.
+    Each row is expanded into one ``(pair, x, y)`` entry per column pair of
+    the upper triangle, and one grouped aggregate computes the covariance and
+    both variances of every pair over the rows where both values exist
+    (pairwise-complete). Partial aggregation leaves one row per pair and
+    task, so the shuffle is tiny whatever the row count, and the generated
+    code stays small however many columns there are. ``corr`` is NULL when
+    either column is constant over the pair's rows; the diagonal of a
+    non-constant column is exactly 1.
     """
+    cols = list(cols)
     x = df.select(*[clean_double(c).alias(c) for c in cols])
-    aggs = [F.var_samp(c).alias(f"_v{i}") for i, c in enumerate(cols)]
-    for i, a in enumerate(cols):
-        for j in range(i + 1, len(cols)):
-            b = cols[j]
-            aggs.append(F.covar_samp(a, b).alias(f"_c{i}_{j}"))
-            # Pairwise-complete variances for the pair's own rows.
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            aggs.append(F.var_samp(F.when(both, F.col(a))).alias(f"_a{i}_{j}"))
-            aggs.append(F.var_samp(F.when(both, F.col(b))).alias(f"_b{i}_{j}"))
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if i == j:
-                corr = F.when(F.col(f"_v{i}") > 0, F.lit(1.0))
-            else:
-                lo, hi = min(i, j), max(i, j)
-                va, vb = F.col(f"_a{lo}_{hi}"), F.col(f"_b{lo}_{hi}")
-                corr = F.when((va > 0) & (vb > 0),
-                              F.col(f"_c{lo}_{hi}") / F.sqrt(va * vb))
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    corr.cast("double").alias("corr")))
-    return x.agg(*aggs).select(F.inline(F.array(*entries)))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                                 F.col(cols[i]).alias("x"), F.col(cols[j]).alias("y"))
+                        for i, j in pairs])
+    long = x.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("i", "j").agg(F.covar_samp("x", "y").alias("cov"),
+                                       F.var_samp("x").alias("vx"),
+                                       F.var_samp("y").alias("vy"))
+    corr = (F.when(F.col("i") == F.col("j"), F.when(F.col("vx") > 0, F.lit(1.0)))
+            .when((F.col("vx") > 0) & (F.col("vy") > 0),
+                  F.col("cov") / F.sqrt(F.col("vx") * F.col("vy"))))
+    sym = stats.select("i", "j", corr.alias("corr")).select(
+        F.explode(F.array(F.struct(F.col("i").alias("a"), F.col("j").alias("b"), "corr"),
+                          F.struct(F.col("j").alias("a"), F.col("i").alias("b"), "corr")))
+        .alias("p")).select("p.*").distinct()
+    spark = df.sparkSession
+    grid = spark.createDataFrame(
+        [(a, b, ca, cb) for a, ca in enumerate(cols) for b, cb in enumerate(cols)],
+        "a int, b int, col_a string, col_b string")
+    return (grid.join(F.broadcast(sym), ["a", "b"], "left")
+            .select("col_a", "col_b", F.col("corr").cast("double").alias("corr")))
 
 
 # ------------------------------------------------------------- histograms

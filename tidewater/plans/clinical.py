@@ -31,11 +31,12 @@ MAX_VESSELS = 2
 
 
 def heart_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "heart_records", HEART_COLUMNS)
+    return read_table(spark, tables_dir, "heart_records", HEART_COLUMNS, spread_on="record_id")
 
 
 def hepatitis_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "hepatitis_records", ["record_id", *HEPATITIS_DATA])
+    return read_table(spark, tables_dir, "hepatitis_records", ["record_id", *HEPATITIS_DATA],
+                      spread_on="record_id")
 
 
 # ---------------------------------------------------------------- cleaning
@@ -96,8 +97,8 @@ def write_hepatitis_cleaning(spark: SparkSession, tables_dir: str, output: str)
 
 def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL/NaN and ``?`` counts per column of both clinical tables before cleaning."""
-    heart = read_table(spark, tables_dir, "heart_records")
-    hep = read_table(spark, tables_dir, "hepatitis_records")
+    heart = read_table(spark, tables_dir, "heart_records", spread_on="record_id")
+    hep = read_table(spark, tables_dir, "hepatitis_records", spread_on="record_id")
     return (clean.missing_profile(heart, "heart_records")
             .unionByName(clean.missing_profile(hep, "hepatitis_records")))
 

@@ -27,7 +27,8 @@ WIDE_COLUMNS = {
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     puts = read_table(spark, tables_dir, "flight_cells",
-                      ["put_id", "row_key", "column_name", "value", "version"])
+                      ["put_id", "row_key", "column_name", "value", "version"],
+                      spread_on="put_id")
     changes = read_table(spark, tables_dir, "flight_family_changes",
                          ["change_id", "table_name", "action", "family", "version"])
     return puts, changes

@@ -19,7 +19,7 @@ LINE_COLUMNS = ["line_id", "file_name", "line_no", "value"]
 
 
 def _lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name, LINE_COLUMNS)
+    return read_table(spark, tables_dir, name, LINE_COLUMNS, spread_on="line_id")
 
 
 # ---------------------------------------------------------------- sessions

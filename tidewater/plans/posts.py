@@ -17,7 +17,7 @@ FALSE_TEXT = "false"
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "page_posts", POST_COLUMNS)
+    return read_table(spark, tables_dir, "page_posts", POST_COLUMNS, spread_on="post_id")
 
 
 def post_type_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ REVIEW_COLUMNS = ["page_id", "review_no", "customer_name", "rating", "comment_ta
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "review_pages",
-                      ["page_id", "url", "fetched_at", "http_status", "html"])
+                      ["page_id", "url", "fetched_at", "http_status", "html"],
+                      spread_on="page_id")
 
 
 def review_extraction_job(spark: SparkSession, tables_dir: str) -> DataFrame:

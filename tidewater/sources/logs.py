@@ -60,15 +60,20 @@ def classify_session_lines(lines: DataFrame) -> DataFrame:
     return out.drop("_f")
 
 
-def classify_play_lines(lines: DataFrame) -> DataFrame:
+def classify_play_lines(lines: DataFrame, header_col: str | None = "line_no") -> DataFrame:
     """Play lines: the first line of each file is a header and is dropped.
 
+    The header is the line whose ``header_col`` is 0; pass None when the
+    reader has already dropped headers.
+
     Lines with under 3 fields are rejected. Fields are trimmed of characters
     up to U+0020; ``shared`` is field 2 equal to ``'1'``; ``radio`` and
     ``skip`` are fields 3 and 4 as integers, NULL when absent or not integers.
     """
     f = F.col("_f")
-    out = lines.where(F.col("line_no") != 0).withColumn("_f", split_fields("value"))
+    if header_col:
+        lines = lines.where(F.col(header_col) != 0)
+    out = lines.withColumn("_f", split_fields("value"))
     t = [control_trim(F.get(f, i)) for i in range(5)]
     out = out.withColumns({
         "user_id": t[0],

@@ -11,8 +11,29 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan has fewer splits than cores.
+
+    A small table stored as one file with one row group is read by a single
+    task, which leaves every other core idle during per-row parsing. Such an
+    input is redistributed by a hash of its (unique) key, which needs no sort
+    and gives the same partitions when a task is retried. A large input
+    already has many splits and is left as it is, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str,
-               columns: Sequence[str] | None = None) -> DataFrame:
-    """Read table ``name`` from ``base_dir``; selecting columns prunes the scan."""
+               columns: Sequence[str] | None = None, spread_on: str | None = None) -> DataFrame:
+    """Read table ``name`` from ``base_dir``; selecting columns prunes the scan.
+
+    ``spread_on`` names a key to redistribute a small single-split table on
+    (see ``spread``).
+    """
     df = spark.read.parquet(table_path(base_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return spread(df, spread_on) if spread_on else df
