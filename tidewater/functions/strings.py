@@ -25,17 +25,20 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     """Split on every ``sep`` and drop trailing empty fields.
 
     ``split`` keeps trailing empty strings, so trailing separators are cut
-    first. ``\\z`` anchors at the very end; ``$`` would also match before a
-    final line terminator and eat a separator in front of a ``\\r``.
+    first with a plain (non-regex) right trim.
     """
-    quoted = "\\Q" + sep + "\\E"
-    stripped = F.regexp_replace(_col(line), f"({quoted})+\\z", "")
-    return F.split(stripped, quoted, -1)
+    stripped = F.rtrim(_col(line), F.lit(sep))
+    pattern = sep if sep.isalnum() or sep in ",;:\t " else "\\Q" + sep + "\\E"
+    return F.split(stripped, pattern, -1)
+
+
+# Every character from U+0000 to U+0020: what Java's String.trim removes.
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 
 
 def control_trim(c: Column | str) -> Column:
     """Remove characters U+0000 to U+0020 from both ends, like Java's trim."""
-    return F.regexp_replace(_col(c), "^[\\x00-\\x20]+|[\\x00-\\x20]+\\z", "")
+    return F.trim(_col(c), F.lit(CONTROL_AND_SPACE))
 
 
 def unicode_strip(c: Column | str) -> Column:
