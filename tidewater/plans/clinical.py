@@ -103,6 +103,15 @@ def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(clean.missing_profile(hep, "hepatitis_records")))
 
 
+def hepatitis_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, name, stored type, non-null count and rows of the raw hepatitis table.
+
+    The stored types show which columns still hold text (and ``?``) before
+    cleaning turns every data column into a double.
+    """
+    return clean.column_profile(hepatitis_raw(spark, tables_dir))
+
+
 def heart_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position, name, type, non-null count and rows of the cleaned heart table."""
     return clean.column_profile(heart_cleaning_job(spark, tables_dir))

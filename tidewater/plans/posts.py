@@ -57,10 +57,12 @@ def posts_transposed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_likes_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exact post type: posts, posts with likes, mean likes, mean interactions.
 
-    Copies (rows equal in ``post_id``) count once.
+    Copies (rows equal in ``post_id``) count once. Copies are whole-row
+    equal, so a plain ``distinct`` removes them with all columns as hash
+    keys, which keeps the aggregation hash-based.
     """
     posts = _posts(spark, tables_dir).select("post_id", "post_type", "likes", "interactions")
-    unique = posts.dropDuplicates(["post_id"])
+    unique = posts.distinct()
     return unique.groupBy("post_type").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count("likes").alias("posts_with_likes"),
