@@ -105,8 +105,9 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def sentinel_to_null(df: DataFrame, sentinel: str = "?",
                      cols: Iterable[str] | None = None) -> DataFrame:
-    """Text cells exactly equal to ``sentinel`` become NULL."""
-    targets = list(cols) if cols is not None else string_columns(df)
+    """Text cells exactly equal to ``sentinel`` become NULL; other types are left alone."""
+    text = set(string_columns(df))
+    targets = [c for c in (cols if cols is not None else text) if c in text]
     return df.withColumns({c: F.when(F.col(c) != sentinel, F.col(c)) for c in targets})
 
 

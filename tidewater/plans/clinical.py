@@ -44,12 +44,14 @@ def hepatitis_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_heart(raw: DataFrame) -> DataFrame:
     """``?`` to missing, drop incomplete rows, negatives to missing, drop again, cast.
 
-    Only numeric columns lose negatives; ``ca`` becomes an integer and
-    ``thal`` a double from their decimal text at the end.
+    Only numeric-typed columns lose negatives, so text such as ``'-1.0'`` in
+    ``ca`` survives; ``ca`` becomes an integer and ``thal`` a double from
+    their decimal text at the end. Cleaning the output again changes
+    nothing, except that a negative ``ca``, now a number, is dropped.
     """
     df = clean.sentinel_to_null(raw, "?", HEART_TEXT)
     df = clean.drop_incomplete(df)
-    df = clean.null_negatives(df, [c for c in df.columns if c not in HEART_TEXT])
+    df = clean.null_negatives(df)
     df = clean.drop_incomplete(df)
     return clean.cast_columns(df, {"ca": "bigint", "thal": "double"}, strict=False)
 
