@@ -243,3 +243,19 @@ def test_split_is_exact_for_odd_sizes(spark):
     for n in (0, 1, 2, 3, 7):
         df = spark.range(n).withColumnRenamed("id", "rid")
         assert order.exact_split(df, "rid").where("is_test").count() == (3 * n + 9) // 10
+
+
+def test_profiles_features_and_wide_transpose(spark):
+    df = spark.createDataFrame([(1, "?", 2.0), (2, "a", float("nan")), (3, None, 1.0)],
+                               "id long, t string, x double")
+    nulls = {r["column_name"]: r["null_count"] for r in clean.null_counts(df).collect()}
+    sents = {r["column_name"]: r["sentinel_count"] for r in clean.sentinel_counts(df).collect()}
+    assert nulls == {"id": 0, "t": 1, "x": 1} and sents == {"id": 0, "t": 1, "x": 0}
+    from tidewater.operators import ml
+    feats = ml.assemble_features(df.drop("t"), "id").collect()
+    assert [len(r["features"]) for r in feats] == [1, 1, 1]
+    wide = {r["column_name"]: r for r in reshape.transpose_wide(df, "id", [1, 3]).collect()}
+    assert wide["t"]["1"] == "?" and wide["x"]["3"] == "1.0" and wide["t"]["3"] is None
+    delays = spark.createDataFrame([("5 Min",), ("unknown",), ("-3 Min",), (None,)], "delay string")
+    r = cells.total_delay(delays).first()
+    assert (r["total_delay"], r["flights"]) == (2, 2)

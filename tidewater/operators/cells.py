@@ -153,6 +153,15 @@ def first_integer(c: Column) -> Column:
     return F.when(m != "", m.try_cast("bigint"))
 
 
+def total_delay(wide: DataFrame, col: str = "delay") -> DataFrame:
+    """One row: the sum of the first integer in each ``col`` value, and how many had one."""
+    d = first_integer(F.col(col))
+    return wide.agg(F.sum(d).alias("total_delay"), F.count(d).alias("flights"))
+
+
+scan_cells = scan
+
+
 # ------------------------------------------------------ catalog-backed tables
 
 FAMILIES_PROPERTY = "cell.families"

@@ -92,6 +92,16 @@ def missing_profile(df: DataFrame, table_name: str, sentinel: str = "?") -> Data
                     "null_count", "sentinel_count", "rows"))
 
 
+def null_counts(df: DataFrame) -> DataFrame:
+    """``(column_name, null_count)``: NULL or NaN cells per column; a sentinel is not missing."""
+    return missing_profile(df, "").select("column_name", "null_count")
+
+
+def sentinel_counts(df: DataFrame, sentinel: str = "?") -> DataFrame:
+    """``(column_name, sentinel_count)``: text cells equal to ``sentinel`` per column."""
+    return missing_profile(df, "", sentinel).select("column_name", "sentinel_count")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: position, name, Spark SQL type name, non-null cells, rows."""
     aggs = [F.count(F.lit(1)).alias("_rows")] + [

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tidewater.session import materialize
 
 _LOW_BITS = (1 << 33) - 1
+# Hash buckets of the exact split: 2^20 of them, so one holds a millionth of the rows.
+SPLIT_BUCKET_BITS = 20
 
 
 def sort_rows(df: DataFrame, by: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
@@ -63,7 +65,7 @@ def exact_split(df: DataFrame, id_col: str, test_fraction: float = 0.3, seed: in
     consumer sees the same split.
     """
     h = split_hash(id_col, seed)
-    keyed = df.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 50))
+    keyed = df.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 60 - SPLIT_BUCKET_BITS))
     counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"),

@@ -58,6 +58,18 @@ def transpose(df: DataFrame, id_col: str, cols: Sequence[str] | None = None,
             .select(F.col("_id").alias(id_col), name, value))
 
 
+def transpose_wide(df: DataFrame, id_col: str, ids: Sequence, cols: Sequence[str] | None = None,
+                   name: str = "column_name") -> DataFrame:
+    """The classic transpose: one row per column, one value column per listed id.
+
+    ``ids`` must be given and bounded, since every id becomes a column;
+    naming them up front also spares the pivot its discovery pass. Rows
+    whose id is not listed are left out.
+    """
+    long = transpose(df.where(F.col(id_col).isin(list(ids))), id_col, cols, name)
+    return long.groupBy(name).pivot(id_col, list(ids)).agg(F.first("value"))
+
+
 def pivot_category(df: DataFrame, col: str, categories: Sequence[str],
                    value_col: str | None = None) -> DataFrame:
     """One column per category holding ``value_col`` (default the category) or NULL.

@@ -76,9 +76,7 @@ def flight_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flight_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total of the latest integer delays, and how many flights have one."""
-    wide = flight_wide_table(spark, tables_dir)
-    return wide.agg(F.sum("delay_min").alias("total_delay"),
-                    F.count("delay_min").alias("flights"))
+    return cells.total_delay(flight_wide_table(spark, tables_dir), "delay")
 
 
 def flight_delay_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
