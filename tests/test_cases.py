@@ -259,3 +259,13 @@ def test_profiles_features_and_wide_transpose(spark):
     delays = spark.createDataFrame([("5 Min",), ("unknown",), ("-3 Min",), (None,)], "delay string")
     r = cells.total_delay(delays).first()
     assert (r["total_delay"], r["flights"]) == (2, 2)
+
+
+def test_disjoint_subsets_merge_equals_union(spark, data_root):
+    from tidewater.plans import posts
+    tables = os.path.join(data_root, "odd")
+    raw = spark.read.parquet(os.path.join(tables, "page_posts.parquet"))
+    merged = reshape.outer_merge(clean.subset_by_value(raw, "post_type", "Photo"),
+                                 clean.subset_by_value(raw, "post_type", "Video"))
+    fast = posts.photo_video_merge(spark, tables)
+    assert sorted(merged.collect()) == sorted(fast.collect())

@@ -31,11 +31,19 @@ def post_type_subsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def photo_video_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full outer merge of the Photo and Video subsets on all 16 columns."""
+    """Full outer merge of the Photo and Video subsets on all 16 columns.
+
+    ``post_type`` is one of the merge keys and the two subsets hold
+    different values of it, so no row of one side can match a row of the
+    other: the merge is exactly the bag union of the subsets, every row as
+    often as it occurs. The union needs no shuffle and cannot be slowed by a
+    large group of copies, which a full outer join would send to one task.
+    ``reshape.outer_merge`` is the general form for inputs that can match.
+    """
     posts = _posts(spark, tables_dir)
     photos = clean.subset_by_value(posts, "post_type", "Photo")
     videos = clean.subset_by_value(posts, "post_type", "Video")
-    return reshape.outer_merge(photos, videos)
+    return reshape.union_subsets(photos, videos)
 
 
 def posts_sorted_by_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
