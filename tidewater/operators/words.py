@@ -38,11 +38,12 @@ def word_frequency(lines: DataFrame, col: str = "value", keep_empty: bool = True
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def vocabulary_size(lines: DataFrame, col: str = "value", rsd: float = 0.005) -> DataFrame:
+def vocabulary_size(lines: DataFrame, col: str = "value", rsd: float = 0.0075) -> DataFrame:
     """One row: exact ``tokens`` and HyperLogLog++ ``distinct_est`` of words.
 
-    Memory is one sketch of 2^16 registers per task whatever the corpus
-    size; ``rsd`` 0.005 puts 2% at about four standard errors.
+    Memory is one sketch of 2^15 registers per task whatever the corpus
+    size; its standard error of about 0.6% puts a 2% miss beyond three
+    standard errors.
     """
     return tokens(lines, col).agg(
         F.count(F.lit(1)).alias("tokens"),
