@@ -269,3 +269,16 @@ def test_disjoint_subsets_merge_equals_union(spark, data_root):
                                  clean.subset_by_value(raw, "post_type", "Video"))
     fast = posts.photo_video_merge(spark, tables)
     assert sorted(merged.collect()) == sorted(fast.collect())
+
+
+def test_poisson_draws_have_the_right_mean_and_variance(spark):
+    for m in (0.5, 3.0, 25.0, 400.0):
+        df = spark.range(20000).select(
+            stats._uniform(7, F.col("id")).alias("u"),
+            stats._uniform(7, F.col("id"), salt=1).alias("u2"))
+        d = df.select(stats.poisson_draw(F.col("u"), F.col("u2"), F.lit(m)).alias("w"))
+        r = d.agg(F.avg("w").alias("mean"), F.var_samp("w").alias("var"),
+                  F.min("w").alias("lo")).first()
+        assert abs(r["mean"] - m) < 0.05 * m + 0.05
+        assert abs(r["var"] - m) < 0.1 * m + 0.1
+        assert r["lo"] >= 0

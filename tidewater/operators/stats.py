@@ -224,36 +224,56 @@ def group_mean_ci(df: DataFrame, by: str, measures: Mapping[str, Column],
                       (F.col("mean") + half).alias("ci_high"))
 
 
-def _poisson1(u: Column, max_k: int = 12) -> Column:
-    """A Poisson(1) draw from a uniform ``u`` by inverting the distribution function."""
-    cdf, term, expr = 0.0, math.exp(-1.0), None
-    for k in range(max_k):
-        cdf += term
-        term /= (k + 1)
-        expr = (F.when(u < cdf, F.lit(k)) if expr is None else expr.when(u < cdf, F.lit(k)))
-    return expr.otherwise(F.lit(max_k))
-
-
-def bootstrap_mean_ci(df: DataFrame, by: str, col: str, id_col: str,
-                      replicates: int = 1000, seed: int = 1,
-                      level: float = 0.95) -> DataFrame:
+def _uniform(seed: int, *cols: Column, salt: int = 0) -> Column:
+    """A repeatable uniform number in [0, 1) from a hash of the seed and columns."""
+    h = F.xxhash64(F.lit(seed), F.lit(salt), *cols).bitwiseAND((1 << 53) - 1)
+    return h / float(1 << 53)
+
+
+def poisson_draw(u: Column, u2: Column, m: Column, exact_limit: int = 30) -> Column:
+    """A Poisson(m) draw from uniforms ``u`` and ``u2``.
+
+    Up to ``exact_limit`` the distribution function is inverted exactly,
+    walking k = 0, 1, ... while the cumulative probability stays at or
+    below ``u``; above it, the normal approximation N(m, m) from a
+    Box-Muller draw is rounded to the nearest count (never negative).
+    """
+    steps = F.sequence(F.lit(0), (m + F.lit(10.0) * F.sqrt(m) + 10).cast("int"))
+    start = F.struct(F.lit(0).alias("k"), F.exp(-m).alias("p"), F.exp(-m).alias("c"))
+    walk = F.aggregate(
+        steps, start,
+        lambda acc, i: F.when(
+            acc["c"] <= u,
+            F.struct((acc["k"] + 1).alias("k"),
+                     (acc["p"] * m / (acc["k"] + 1)).alias("p"),
+                     (acc["c"] + acc["p"] * m / (acc["k"] + 1)).alias("c"))).otherwise(acc),
+        lambda acc: acc["k"])
+    z = F.sqrt(-2.0 * F.log(F.greatest(u, F.lit(1e-300)))) * F.cos(2.0 * math.pi * u2)
+    normal = F.greatest(F.lit(0.0), F.round(m + F.sqrt(m) * z))
+    return F.when(m <= exact_limit, walk.cast("double")).otherwise(normal)
+
+
+def bootstrap_mean_ci(df: DataFrame, by: str, col: str, replicates: int = 1000,
+                      seed: int = 1, level: float = 0.95) -> DataFrame:
     """Per group: n, exact mean, and a percentile bootstrap interval of the mean.
 
-    Resampling with replacement is done the Poisson way: each (row,
-    replicate) gets a Poisson(1) weight from a hash of the seed, row id and
-    replicate, so draws are repeatable and need no coordination between
-    tasks. Weighted sums are pre-aggregated per (group, replicate) before
-    the shuffle. The work grows with rows times replicates.
+    Resampling with replacement is done the Poisson way: every row of a
+    replicate gets a Poisson(1) count. Rows with the same value in a group
+    are interchangeable, and the sum of m Poisson(1) counts is one
+    Poisson(m) count, so the table is first reduced to (group, value,
+    multiplicity) and each replicate draws one Poisson(m) weight per
+    distinct value, from a hash of the seed, group, value and replicate.
+    The work is distinct values times replicates, whatever the row count,
+    and the draws are repeatable with no coordination between tasks.
     """
-    vals = df.select(clean_double(by).alias(by), clean_double(col).alias("v"),
-                     F.col(id_col).alias("_id")).where(
+    vals = df.select(clean_double(by).alias(by), clean_double(col).alias("v")).where(
         F.col(by).isNotNull() & F.col("v").isNotNull())
     exact = vals.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"))
-    reps = vals.select(by, "v", "_id", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))
-                       .alias("_r"))
-    u = (F.xxhash64(F.lit(seed), F.col("_id"), F.col("_r")).bitwiseAND((1 << 53) - 1)
-         / float(1 << 53))
-    w = _poisson1(u)
+    distinct = vals.groupBy(by, "v").agg(F.count(F.lit(1)).cast("double").alias("_m"))
+    reps = distinct.select(by, "v", "_m", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1)))
+                           .alias("_r"))
+    keys = (F.col(by), F.col("v"), F.col("_r"))
+    w = poisson_draw(_uniform(seed, *keys), _uniform(seed, *keys, salt=1), F.col("_m"))
     means = (reps.withColumn("_w", w).groupBy(by, "_r")
              .agg(F.sum(F.col("_w") * F.col("v")).alias("_s"), F.sum("_w").alias("_sw"))
              .where(F.col("_sw") > 0).select(by, (F.col("_s") / F.col("_sw")).alias("_m")))

@@ -243,7 +243,7 @@ def cp_group_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 def oldpeak_mean_bootstrap_ci(spark: SparkSession, tables_dir: str, replicates: int = 1000,
                               seed: int = 1) -> DataFrame:
     """Bootstrap 95% interval of mean oldpeak per chest-pain type."""
-    return stats.bootstrap_mean_ci(heart_raw(spark, tables_dir), "cp", "oldpeak", "record_id",
+    return stats.bootstrap_mean_ci(heart_raw(spark, tables_dir), "cp", "oldpeak",
                                    replicates=replicates, seed=seed)
 
 
