@@ -8,11 +8,17 @@ back by broadcast, since their size is bounded by columns times groups.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidewater.session import ship_package
+
+ship_package()
 
 # Above this many groups, per-group tables are joined by a regular
 # (adaptively broadcast or skew-split) join instead of an explicit broadcast.
@@ -230,27 +236,41 @@ def _uniform(seed: int, *cols: Column, salt: int = 0) -> Column:
     return h / float(1 << 53)
 
 
-def poisson_draw(u: Column, u2: Column, m: Column, exact_limit: int = 30) -> Column:
-    """A Poisson(m) draw from uniforms ``u`` and ``u2``.
-
-    Up to ``exact_limit`` the distribution function is inverted exactly,
-    walking k = 0, 1, ... while the cumulative probability stays at or
-    below ``u``; above it, the normal approximation N(m, m) from a
-    Box-Muller draw is rounded to the nearest count (never negative).
+EXACT_POISSON_LIMIT = 30
+
+
+@F.pandas_udf(T.DoubleType())
+def _poisson_draw(u: pd.Series, u2: pd.Series, m: pd.Series) -> pd.Series:
+    uu, vv, mm = u.to_numpy(float), u2.to_numpy(float), m.to_numpy(float)
+    out = np.empty(len(mm))
+    small = mm <= EXACT_POISSON_LIMIT
+    ms, us = mm[small], uu[small]
+    k = np.zeros(len(ms))
+    p = np.exp(-ms)
+    c = p.copy()
+    while True:
+        step = c <= us
+        if not step.any():
+            break
+        k += step
+        p = np.where(step, p * ms / np.maximum(k, 1), p)
+        c = np.where(step, c + p, c)
+    out[small] = k
+    big = ~small
+    z = np.sqrt(-2.0 * np.log(np.maximum(uu[big], 1e-300))) * np.cos(2.0 * np.pi * vv[big])
+    out[big] = np.maximum(0.0, np.round(mm[big] + np.sqrt(mm[big]) * z))
+    return pd.Series(out)
+
+
+def poisson_draw(u: Column, u2: Column, m: Column) -> Column:
+    """A Poisson(m) draw from uniforms ``u`` and ``u2``, vectorised over Arrow batches.
+
+    Up to ``EXACT_POISSON_LIMIT`` the distribution function is inverted
+    exactly (the smallest k whose cumulative probability exceeds ``u``);
+    above it, the normal approximation N(m, m) from a Box-Muller draw is
+    rounded to the nearest count, never below zero.
     """
-    steps = F.sequence(F.lit(0), (m + F.lit(10.0) * F.sqrt(m) + 10).cast("int"))
-    start = F.struct(F.lit(0).alias("k"), F.exp(-m).alias("p"), F.exp(-m).alias("c"))
-    walk = F.aggregate(
-        steps, start,
-        lambda acc, i: F.when(
-            acc["c"] <= u,
-            F.struct((acc["k"] + 1).alias("k"),
-                     (acc["p"] * m / (acc["k"] + 1)).alias("p"),
-                     (acc["c"] + acc["p"] * m / (acc["k"] + 1)).alias("c"))).otherwise(acc),
-        lambda acc: acc["k"])
-    z = F.sqrt(-2.0 * F.log(F.greatest(u, F.lit(1e-300)))) * F.cos(2.0 * math.pi * u2)
-    normal = F.greatest(F.lit(0.0), F.round(m + F.sqrt(m) * z))
-    return F.when(m <= exact_limit, walk.cast("double")).otherwise(normal)
+    return _poisson_draw(u, u2, m.cast("double"))
 
 
 def bootstrap_mean_ci(df: DataFrame, by: str, col: str, replicates: int = 1000,
