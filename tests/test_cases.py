@@ -282,3 +282,16 @@ def test_poisson_draws_have_the_right_mean_and_variance(spark):
         assert abs(r["mean"] - m) < 0.05 * m + 0.05
         assert abs(r["var"] - m) < 0.1 * m + 0.1
         assert r["lo"] >= 0
+
+
+def test_session_times_are_utc_whatever_the_session_zone(spark):
+    line = ["u1,s,x,x,x,2026-03-08 01:30:00,x,2026-03-08 03:30:00"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = logs.session_rows(_lines(spark, line)).select(
+            F.unix_millis("login").alias("a"), F.unix_millis("logout").alias("b"),
+            "duration_ms").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert rows[0]["a"] == 1772933400000 and rows[0]["duration_ms"] == 7200000
