@@ -34,3 +34,12 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     assert_matches(job(spark, tables), sql, tables)
+
+
+def test_distributed_quartiles_match_reference_sql(spark, data_root):
+    from tidewater.operators import stats
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, folder)
+        vals = c._heart_stage_values(spark, tables)
+        box = stats.box_stats(vals, ["stage", "column_name"], distinct_limit=0)
+        assert_matches(box, c.HEART_BOX_STATS_SQL, tables)

@@ -77,3 +77,55 @@ def exact_split(df: DataFrame, id_col: str, test_fraction: float = 0.3, seed: in
     size = (F.col("_total") * frac.numerator + (frac.denominator - 1)) / frac.denominator
     out = ranked.withColumn(flag, F.col("_rank") <= F.floor(size))
     return materialize(out.drop("_h", "_b", "_off", "_total", "_rank"))
+
+
+def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Sequence[float],
+                    value: str = "v") -> DataFrame:
+    """Exact quantiles of ``value`` per group, linearly interpolated at p(n-1).
+
+    Columns: ``keys...``, ``n`` and one ``q<i>`` column per quantile. No task
+    holds a whole group: values are first counted per distinct value, the
+    counted table is sorted across partitions and written once, each row's
+    cumulative count is its partition's offset within the group plus a
+    running sum inside the partition, and only the rows covering the wanted
+    ranks are kept. Memory per task is bounded by the partition size, even
+    for a group with a third of all rows and billions of distinct values.
+    """
+    keys = list(keys)
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranked = materialize(counts.orderBy(*keys, value)
+                         .withColumn("_mid", F.monotonically_increasing_id()))
+    ranked = ranked.withColumn("_part", F.shiftright("_mid", 33))
+    running = F.sum("_c").over(Window.partitionBy("_part", *keys).orderBy("_mid"))
+    ranked = ranked.withColumn("_run", running)
+    totals = ranked.groupBy(*keys, "_part").agg(F.sum("_c").alias("_t"))
+    w = Window.partitionBy(*keys).orderBy("_part")
+    offsets = totals.select(*keys, "_part", (F.sum("_t").over(w) - F.col("_t")).alias("_off"),
+                            F.sum("_t").over(Window.partitionBy(*keys)).alias("n"))
+    cum = ranked.join(F.broadcast(offsets), [*keys, "_part"]).withColumn(
+        "_end", F.col("_off") + F.col("_run"))
+    cum = cum.withColumn("_start", F.col("_end") - F.col("_c"))
+    wanted = []
+    for i, q in enumerate(quantiles):
+        pos = F.lit(float(q)) * (F.col("n") - 1)
+        lo = F.floor(pos)
+        wanted += [F.struct(F.lit(i).alias("i"), lo.alias("r"), F.lit(0).alias("side")),
+                   F.struct(F.lit(i).alias("i"), (lo + 1).alias("r"), F.lit(1).alias("side"))]
+    hits = cum.withColumn("_w", F.filter(
+        F.array(*wanted), lambda t: (t["r"] >= F.col("_start")) & (t["r"] < F.col("_end"))))
+    picked = (hits.where(F.size("_w") > 0)
+              .select(*keys, "n", value, F.explode("_w").alias("_t"))
+              .select(*keys, "n", F.col("_t.i").alias("_i"), F.col("_t.side").alias("_side"),
+                      F.col(value).alias("_v")))
+    out = picked.groupBy(*keys, "n").agg(*[
+        F.struct(F.max(F.when((F.col("_i") == i) & (F.col("_side") == 0), F.col("_v"))).alias("a"),
+                 F.max(F.when((F.col("_i") == i) & (F.col("_side") == 1), F.col("_v"))).alias("b"))
+        .alias(f"_q{i}") for i in range(len(quantiles))])
+    cols = []
+    for i, q in enumerate(quantiles):
+        pos = F.lit(float(q)) * (F.col("n") - 1)
+        frac = pos - F.floor(pos)
+        a, b = F.col(f"_q{i}.a"), F.col(f"_q{i}.b")
+        cols.append(F.when(frac == 0, a).otherwise(a + frac * (F.coalesce(b, a) - a))
+                    .alias(f"q{i}"))
+    return out.select(*keys, "n", *cols)
