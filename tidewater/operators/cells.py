@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EXISTING_ACTIONS = ("create", "add")
-REMOVING_ACTIONS = ("delete", "drop_table")
 MALFORMED = "malformed_column"
 ABSENT = "absent_family"
 

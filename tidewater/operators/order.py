@@ -18,7 +18,8 @@ _LOW_BITS = (1 << 33) - 1
 SPLIT_BUCKET_BITS = 20
 
 
-def sort_rows(df: DataFrame, by: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
+def sort_rows(df: DataFrame, by: Sequence[str],
+              ascending: bool | Sequence[bool] = True) -> DataFrame:
     """Sort with missing values last in either direction."""
     asc = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)
     keys = [F.col(c).asc_nulls_last() if a else F.col(c).desc_nulls_last()
@@ -58,14 +59,17 @@ def exact_split(df: DataFrame, id_col: str, test_fraction: float = 0.3, seed: in
 
     The size is computed in exact rational arithmetic (0.3 * 100 is 30,
     not the 31 a floating-point ceiling gives). Rows are ranked by
-    ``(split_hash, id)``; the first ranks are the test set. The hash's top 10 bits put rows into 1,024 even buckets, bucket row
+    ``(split_hash, id)``; the first ranks are the test set. The hash's top
+    20 bits put rows into about a million even buckets (each holds a
+    millionth of the rows, so it stays small at any scale), bucket row
     counts give offsets, and rows are numbered inside their bucket, so the
     global rank needs no single-task sort and does not depend on
     partitioning. The result is written to the checkpoint folder so every
     consumer sees the same split.
     """
     h = split_hash(id_col, seed)
-    keyed = df.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 60 - SPLIT_BUCKET_BITS))
+    keyed = df.withColumn("_h", h)
+    keyed = keyed.withColumn("_b", F.shiftright("_h", 60 - SPLIT_BUCKET_BITS))
     counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"),

@@ -21,11 +21,6 @@ from tidewater.session import ship_package
 
 ship_package()
 
-# Above this many groups, per-group tables are joined by a regular
-# (adaptively broadcast or skew-split) join instead of an explicit broadcast.
-BROADCAST_GROUP_LIMIT = 100_000
-
-
 def clean_double(c: str | Column) -> Column:
     """Cast to double and turn NaN into NULL, so that both read as missing."""
     x = (F.col(c) if isinstance(c, str) else c).cast("double")
