@@ -181,6 +181,7 @@ def create_table(spark, name: str, families, location: str | None = None) -> Non
 
 
 def table_families(spark, name: str) -> list[str]:
+    """The families declared on a cell table."""
     props = spark.sql(f"SHOW TBLPROPERTIES {name}").where(
         F.col("key") == FAMILIES_PROPERTY).collect()
     text = props[0]["value"] if props else ""
@@ -214,6 +215,7 @@ def drop_family(spark, name: str, family: str) -> None:
 
 
 def drop_table(spark, name: str) -> None:
+    """Drop a cell table if it exists."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 

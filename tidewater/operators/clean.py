@@ -23,10 +23,12 @@ def _types(df: DataFrame) -> dict[str, T.DataType]:
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
 def string_columns(df: DataFrame) -> list[str]:
+    """Names of the text columns."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
@@ -39,6 +41,7 @@ def is_missing(df: DataFrame, name: str) -> Column:
 
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep the named columns, in the given order."""
     return df.select(*cols)
 
 

@@ -31,10 +31,12 @@ MAX_VESSELS = 2
 
 
 def heart_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw heart exam records, one per row, as stored."""
     return read_table(spark, tables_dir, "heart_records", HEART_COLUMNS, spread_on="record_id")
 
 
 def hepatitis_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw hepatitis records with the 20 data columns, as stored."""
     return read_table(spark, tables_dir, "hepatitis_records", ["record_id", *HEPATITIS_DATA],
                       spread_on="record_id")
 
@@ -90,6 +92,7 @@ def write_heart_cleaning(spark: SparkSession, tables_dir: str, output: str) -> d
 
 
 def write_hepatitis_cleaning(spark: SparkSession, tables_dir: str, output: str) -> dict:
+    """Report stored types, missing and ``?`` counts, then write the cleaned table."""
     raw = hepatitis_raw(spark, tables_dir)
     profile = clean.missing_profile(raw, "hepatitis_records").collect()
     types = clean.column_profile(raw).collect()
@@ -156,11 +159,13 @@ def write_hepatitis_outlier_trim(spark: SparkSession, tables_dir: str, output: s
 # ------------------------------------------------------------ correlations
 
 def heart_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of cleaned heart columns (the heat map's data)."""
     cols = HEART_NUMERIC + ["ca", "thal", "num"]
     return stats.correlation_matrix(heart_cleaning_job(spark, tables_dir), cols)
 
 
 def hepatitis_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlation among the outcome class and the nine model features."""
     cols = ["class"] + HEPATITIS_FEATURES
     return stats.correlation_matrix(hepatitis_cleaning_job(spark, tables_dir), cols)
 
@@ -173,6 +178,7 @@ def heart_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hepatitis_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-bin histogram of each of the nine model features after cleaning."""
     return stats.histogram(hepatitis_cleaning_job(spark, tables_dir), HEPATITIS_FEATURES,
                            bins=10)
 
@@ -184,6 +190,7 @@ def age_histogram_by_num(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def age_oldpeak_histogram_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of raw records on a 10 x 10 grid of age against ST depression."""
     return stats.histogram_2d(heart_raw(spark, tables_dir), "age", "oldpeak", bins=10)
 
 
@@ -204,16 +211,19 @@ def _heart_stage_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def heart_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of ca and oldpeak, before and after the ca trim."""
     vals = _heart_stage_values(spark, tables_dir)
     return stats.box_stats(vals, ["stage", "column_name"])
 
 
 def approx_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same box statistics from mergeable quantile sketches, for large inputs."""
     vals = _heart_stage_values(spark, tables_dir)
     return stats.box_stats(vals, ["stage", "column_name"], approx=True)
 
 
 def heart_box_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records beyond the whiskers of ca or oldpeak, per stage."""
     vals = _heart_stage_values(spark, tables_dir)
     box = stats.box_stats(vals, ["stage", "column_name"])
     return (stats.box_outliers(vals, box, ["stage", "column_name"])
@@ -221,6 +231,7 @@ def heart_box_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def albumin_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box statistics of albumin in the cleaned table, the view behind the 2.6 cut."""
     cleaned = hepatitis_cleaning_job(spark, tables_dir).withColumn("stage", F.lit("cleaned"))
     vals = stats.long_values(cleaned, ["albumin"], ["stage"])
     return stats.box_stats(vals, ["stage", "column_name"])

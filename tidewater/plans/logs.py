@@ -30,6 +30,7 @@ def session_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def session_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Session lines that fail parsing, with file, line number and reason."""
     return logs.rejected(logs.classify_session_lines(_lines(spark, tables_dir, "session_log")))
 
 
@@ -72,6 +73,7 @@ def play_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def play_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Play lines (headers aside) with fewer than three fields, with the reason."""
     return logs.rejected(logs.classify_play_lines(_lines(spark, tables_dir, "play_log")))
 
 
@@ -81,6 +83,7 @@ def play_share_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_play_share_counts(spark: SparkSession, tables_dir: str, output: str) -> None:
+    """Write ``key<TAB>count`` lines in key byte order; fails if the folder exists."""
     write_key_value(play_share_count_job(spark, tables_dir), output, "key", "count")
 
 
@@ -129,6 +132,7 @@ def rating_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating lines with fewer than three fields, with the reason."""
     return logs.rejected(logs.classify_rating_lines(_lines(spark, tables_dir, "rating_log")))
 
 
@@ -154,6 +158,7 @@ def rating_lookup_job(spark: SparkSession, tables_dir: str, user: str = "1",
 
 def write_rating_lookup(spark: SparkSession, tables_dir: str, output: str,
                         user: str = "1", movie: str = "31") -> None:
+    """Write the one ``key<TAB>value`` line (or none); fails if the folder exists."""
     write_key_value(rating_lookup_job(spark, tables_dir, user, movie), output, "key", "value")
 
 

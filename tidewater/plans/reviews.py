@@ -24,6 +24,7 @@ def review_extraction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_review_extraction(spark: SparkSession, tables_dir: str, output: str) -> None:
+    """Write the reviews table; fails if the folder exists."""
     review_extraction_job(spark, tables_dir).write.mode("errorifexists").parquet(output)
 
 

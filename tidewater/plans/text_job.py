@@ -60,6 +60,7 @@ def run_text_job(spark: SparkSession, job: str, input_path: str, output_path: st
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one text job."""
     parser = argparse.ArgumentParser(prog="tidewater.plans.text_job",
                                      description="Run one text job.")
     parser.add_argument("job", choices=JOBS)

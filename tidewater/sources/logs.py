@@ -112,10 +112,12 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted(classified: DataFrame, columns: list[str]) -> DataFrame:
+    """The parsed rows of accepted lines, with ``columns``."""
     return classified.where(F.col("reason").isNull()).select(*columns)
 
 
 def rejected(classified: DataFrame) -> DataFrame:
+    """The quarantine: rejected lines with file, line number, text and reason."""
     return classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 

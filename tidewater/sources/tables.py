@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
