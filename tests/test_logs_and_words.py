@@ -31,3 +31,9 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     assert_matches(job(spark, tables), sql, tables)
+
+
+def test_rating_parse_reference_sql(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, folder)
+        assert_matches(logs.rating_log_parse(spark, tables), logs.PARSED_RATINGS_SQL, tables)

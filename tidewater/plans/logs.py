@@ -305,7 +305,7 @@ t AS (
 SELECT line_id, user_id, movie_id, rating_text,
        CASE WHEN num BETWEEN 0.5 AND 5.0 AND floor(num * 2) = num * 2 THEN num END AS rating,
        CASE WHEN regexp_matches(sec, '^[+-]?[0-9]+$')
-            THEN CAST(to_timestamp(TRY_CAST(sec AS BIGINT)) AS TIMESTAMP) END AS rated_at
+            THEN make_timestamp(TRY_CAST(sec AS BIGINT) * 1000000) END AS rated_at
 FROM n WHERE nf >= 3
 """
 
