@@ -112,3 +112,25 @@ def test_post_and_flight_and_review_writers(spark, tables, scratch):
     reviews.write_review_extraction(spark, tables, rev)
     assert spark.read.parquet(rev).where(F.col("review_no") >= 1).count() == \
         reviews.review_extraction_job(spark, tables).count()
+
+
+def test_command_line_runs_each_job(spark, scratch):
+    from tidewater.plans import text_job
+    corpus = os.path.join(scratch, "corpus")
+    os.makedirs(corpus)
+    with open(os.path.join(corpus, "a.txt"), "w") as fh:
+        fh.write("Red fox red\n\n fox, RED \n")
+    out = os.path.join(scratch, "words")
+    assert text_job.main(["word_frequency", corpus, out]) == 0
+    got = dict(line.split("\t") for line in _lines(spark, out))
+    assert got == {"": "2", "fox": "1", "fox,": "1", "red": "3"}
+    plays = os.path.join(scratch, "plays")
+    os.makedirs(plays)
+    for i in range(2):
+        with open(os.path.join(plays, f"p{i}.csv"), "w") as fh:
+            fh.write("UserId,TrackId,Shared,Radio,Skip\n7,20,1,1,0\n")
+    report = os.path.join(scratch, "report")
+    assert text_job.main(["radio_skip_report", plays, report]) == 0
+    assert _lines(spark, report) == ["20\t2", "Total Radio Count\t2", "Skip Count\t2"]
+    with pytest.raises(SystemExit):
+        text_job.main(["no_such_job", corpus, os.path.join(scratch, "x")])
