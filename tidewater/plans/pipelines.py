@@ -1,7 +1,8 @@
 """End-to-end pipelines: every product of a job, by name, as lazy DataFrames.
 
-Each pipeline composes the named jobs in the order the original analysis
-runs them. Nothing is computed until a product is written or collected;
+Each pipeline composes the named jobs in analysis order: profiling before
+cleaning, cleaning before models, models before outlier trims. Nothing is
+computed until a product is written or collected;
 products that feed two consumers (the model split) are written to the
 checkpoint folder once.
 """
