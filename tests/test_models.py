@@ -118,3 +118,20 @@ def test_rating_model_beats_the_mean(spark, data_root):
     rmse = np.sqrt(((test["prediction"] - test["rating"]) ** 2).mean())
     base = np.sqrt(((train_mean - test["rating"]) ** 2).mean())
     assert rmse <= 0.85 * base, (rmse, base)
+
+
+def test_recommendations_are_unrated_and_ranked(spark, data_root):
+    from tidewater.operators import activity
+    from tidewater.plans.logs import rating_log_parse
+    tables = os.path.join(data_root, "sf0.001")
+    recs = mo.movie_recommendations(spark, tables).toPandas()
+    current = activity.current_ratings(rating_log_parse(spark, tables)).toPandas()
+    rated = current.groupby("user_id")["movie_id"].apply(set).to_dict()
+    movies = set(current["movie_id"])
+    assert not recs.empty
+    for user, group in recs.groupby("user_id"):
+        group = group.sort_values("rank")
+        assert not (set(group["movie_id"]) & rated[user])
+        assert list(group["rank"]) == list(range(1, len(group) + 1))
+        assert (group["predicted_rating"].diff().dropna() <= 1e-12).all()
+        assert len(group) == min(10, len(movies - rated[user]))
