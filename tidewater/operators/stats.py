@@ -21,6 +21,7 @@ from tidewater.session import ship_package
 
 ship_package()
 
+
 def clean_double(c: str | Column) -> Column:
     """Cast to double and turn NaN into NULL, so that both read as missing."""
     x = (F.col(c) if isinstance(c, str) else c).cast("double")
@@ -189,12 +190,12 @@ def box_stats(values: DataFrame, keys: Sequence[str], whis: float = 1.5,
     keys = list(keys)
     qs = [0.25, 0.5, 0.75]
     if approx:
-        quart = _sketched_quartiles(values, keys, qs, accuracy)
+        quart = _percentile_quartiles(values, keys, qs, accuracy)
     else:
         widest = values.groupBy(*keys).agg(F.approx_count_distinct("v").alias("_d")) \
             .agg(F.max("_d")).first()[0] or 0
         if widest <= distinct_limit:
-            quart = _sketched_quartiles(values, keys, qs, None)
+            quart = _percentile_quartiles(values, keys, qs, None)
         else:
             quart = exact_quantiles(values, keys, qs).select(
                 *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
@@ -211,7 +212,7 @@ def box_stats(values: DataFrame, keys: Sequence[str], whis: float = 1.5,
         *keys, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
-def _sketched_quartiles(values: DataFrame, keys: list[str], qs: list[float],
+def _percentile_quartiles(values: DataFrame, keys: list[str], qs: list[float],
                         accuracy: int | None) -> DataFrame:
     """Quartiles per group from ``percentile`` (exact) or ``percentile_approx``."""
     q = F.percentile("v", qs) if accuracy is None else F.percentile_approx("v", qs, accuracy)
