@@ -60,3 +60,8 @@ def test_distinct_listeners_aggregate_by_track_and_user_first(spark, tables):
 def test_post_dedup_stays_hash_based(spark, tables):
     p = plan(posts.post_likes_by_type(spark, tables))
     assert "SortAggregate" not in p
+
+
+def test_current_rating_pick_is_hash_based(spark, tables):
+    p = plan(logs.movie_rating_stats(spark, tables))
+    assert "SortAggregate" not in p

@@ -149,17 +149,25 @@ def user_listening_profile(plays: DataFrame) -> DataFrame:
                      F.count("skip")).alias("skip_rate"))
 
 
+# A rating time too old to occur: where a missing time sorts.
+_NO_TIME = -(2 ** 58)
+
+
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """The current rating of each (user, movie): latest ``rated_at``, then higher rating.
 
     A NULL ``rated_at`` counts as the oldest. Rows with NULL rating are ignored.
+    Time and rating are packed into one orderable long (epoch seconds times
+    16 plus twice the rating, which is a whole number from 1 to 10), so the
+    pick is a hash aggregation of one fixed-width value, pre-aggregated in
+    every task before the shuffle.
     """
-    latest = F.max(F.struct(
-        F.coalesce(F.unix_micros("rated_at"), F.lit(-(2 ** 63))).alias("at"),
-        F.col("rating").alias("rating")))
+    seconds = F.coalesce(F.unix_seconds("rated_at"), F.lit(_NO_TIME))
+    packed = seconds * 16 + (F.col("rating") * 2).cast("long")
     return (ratings.where(F.col("rating").isNotNull())
-            .groupBy("user_id", "movie_id").agg(latest.alias("c"))
-            .select("user_id", "movie_id", F.col("c.rating").alias("rating")))
+            .groupBy("user_id", "movie_id").agg(F.max(packed).alias("_k"))
+            .select("user_id", "movie_id",
+                    (F.pmod(F.col("_k"), F.lit(16)) / 2.0).alias("rating")))
 
 
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
