@@ -14,6 +14,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Let Spark delete checkpoint files it wrote once their data is unreferenced,
+    # so long-running sessions do not accumulate split and numbering copies.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
