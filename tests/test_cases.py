@@ -295,3 +295,51 @@ def test_session_times_are_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert rows[0]["a"] == 1772933400000 and rows[0]["duration_ms"] == 7200000
+
+
+def test_delimited_readers(spark, scratch):
+    from tidewater.sources import delimited
+    posts = os.path.join(scratch, "posts.csv")
+    with open(posts, "w") as fh:
+        fh.write('row_id;Type;like\n0;Photo;10\n1;"Status";30\n2;Link;\n')
+    df = delimited.read_delimited(spark, posts)
+    assert df.columns == ["row_id", "Type", "like"]
+    assert dict(df.dtypes)["like"] in ("int", "bigint")
+    assert df.where("like is null").count() == 1
+    heart = os.path.join(scratch, "heart.csv")
+    with open(heart, "w") as fh:
+        fh.write("50,1,?\n61,0,3\n")
+    raw = delimited.read_headerless(spark, heart, names=["age", "sex", "ca"])
+    assert dict(raw.dtypes)["ca"] == "string"
+    assert clean.sentinel_counts(raw).where("column_name = 'ca'").first()["sentinel_count"] == 1
+
+
+def test_positional_fields(spark):
+    lines = _lines(spark, ["a, b ,c,,", "x,y", " p ,q,r,s"])
+    out = text.read_fields(lines, {"first": 0, "third": 2, "fourth": 3}, min_fields=3, trim=True)
+    got = sorted((r["first"], r["third"], r["fourth"]) for r in out.collect())
+    assert got == [("a", "c", None), ("p", "r", "s")]
+
+
+def test_sort_rows_keeps_missing_last_both_ways(spark):
+    df = spark.createDataFrame([(1, 5), (2, None), (3, 9)], "k long, v long")
+    assert [r["k"] for r in order.sort_rows(df, ["v"], False).collect()] == [3, 1, 2]
+    assert [r["k"] for r in order.sort_rows(df, ["v"], True).collect()] == [1, 3, 2]
+
+
+def test_casts_and_typed_fill(spark):
+    df = spark.createDataFrame([("3.0", None, 1), ("x", "a", None)], "t string, s string, n long")
+    loose = clean.cast_columns(df, {"t": "bigint"}, strict=False).collect()
+    assert [r["t"] for r in loose] == [3, None]
+    with pytest.raises(Exception):
+        clean.cast_columns(df, {"t": "bigint"}, strict=True).collect()
+    filled = clean.fill_missing(df, False, ["s", "n"]).collect()
+    assert filled[0]["s"] == "false" and filled[1]["n"] == 0
+
+
+def test_accuracy_and_squared_error(spark):
+    from tidewater.operators import ml
+    df = spark.createDataFrame([(1, 1), (2, 2), (2, 1), (1, 1)], "label long, prediction long")
+    r = df.agg(ml.accuracy(df, "label").alias("a"), ml.accuracy(df, "label", percent=True)
+               .alias("p"), ml.mean_squared_error("label").alias("m")).first()
+    assert (r["a"], r["p"], r["m"]) == (0.75, 75.0, 0.25)
