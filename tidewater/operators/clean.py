@@ -1,8 +1,8 @@
 """Projection, filtering, profiling and cleaning of tables.
 
 Every function is a narrow transformation (no shuffle) except the profiles,
-which are one global aggregate over the table: one scan, whatever the
-number of columns.
+which are one small grouped aggregate over the table's cells: one scan,
+whatever the number of columns.
 """
 
 from __future__ import annotations
@@ -76,21 +76,22 @@ def missing_profile(df: DataFrame, table_name: str, sentinel: str = "?") -> Data
     """Per column: position, missing cells (NULL or NaN), sentinel cells, rows.
 
     A sentinel is a text cell exactly equal to ``sentinel``; it is not
-    missing. One aggregate computes every count.
+    missing. Every row becomes one small (column, missing, sentinel) entry
+    per column, and one grouped aggregate counts them: a single scan whose
+    generated code stays small however wide the table is.
     """
     types = _types(df)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    entries = []
     for i, name in enumerate(df.columns):
-        aggs.append(F.count_if(is_missing(df, name)).alias(f"_n{i}"))
-        s = (F.count_if(F.col(name) == sentinel) if isinstance(types[name], T.StringType)
-             else F.lit(0).cast("bigint"))
-        aggs.append(s.alias(f"_s{i}"))
-    entries = [F.struct(F.lit(i).alias("position"), F.lit(name).alias("column_name"),
-                        F.col(f"_n{i}").alias("null_count"),
-                        F.col(f"_s{i}").alias("sentinel_count"))
-               for i, name in enumerate(df.columns)]
-    return (df.agg(*aggs)
-            .select(F.inline(F.array(*entries)), F.col("_rows").alias("rows"))
+        sent = (F.col(name) == sentinel) if isinstance(types[name], T.StringType) \
+            else F.lit(False)
+        entries.append(F.struct(F.lit(i).alias("position"), F.lit(name).alias("column_name"),
+                                is_missing(df, name).alias("m"),
+                                F.coalesce(sent, F.lit(False)).alias("s")))
+    cells = df.select(F.inline(F.array(*entries)))
+    return (cells.groupBy("position", "column_name")
+            .agg(F.count_if("m").alias("null_count"), F.count_if("s").alias("sentinel_count"),
+                 F.count(F.lit(1)).alias("rows"))
             .select(F.lit(table_name).alias("table_name"), "position", "column_name",
                     "null_count", "sentinel_count", "rows"))
 
@@ -106,14 +107,17 @@ def sentinel_counts(df: DataFrame, sentinel: str = "?") -> DataFrame:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: position, name, Spark SQL type name, non-null cells, rows."""
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count(F.col(name)).alias(f"_c{i}") for i, name in enumerate(df.columns)]
+    """Per column: position, name, Spark SQL type name, non-null cells, rows.
+
+    Counted like ``missing_profile``: one entry per cell, one grouped aggregate.
+    """
     entries = [F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
                         F.lit(f.dataType.simpleString()).alias("data_type"),
-                        F.col(f"_c{i}").alias("non_null"))
+                        F.col(f.name).isNotNull().alias("present"))
                for i, f in enumerate(df.schema.fields)]
-    return (df.agg(*aggs).select(F.inline(F.array(*entries)), F.col("_rows").alias("rows")))
+    cells = df.select(F.inline(F.array(*entries)))
+    return (cells.groupBy("position", "column_name", "data_type")
+            .agg(F.count_if("present").alias("non_null"), F.count(F.lit(1)).alias("rows")))
 
 
 def sentinel_to_null(df: DataFrame, sentinel: str = "?",
