@@ -135,3 +135,12 @@ def test_recommendations_are_unrated_and_ranked(spark, data_root):
         assert list(group["rank"]) == list(range(1, len(group) + 1))
         assert (group["predicted_rating"].diff().dropna() <= 1e-12).all()
         assert len(group) == min(10, len(movies - rated[user]))
+
+
+def test_models_with_degenerate_training_sets(spark):
+    one = spark.createDataFrame([(1, 1.0, 3, False), (2, 2.0, 3, False), (3, 1.5, 0, True)],
+                                "rid long, x double, lab long, is_test boolean")
+    assert ml.logistic_regression(one, ["x"], "lab").where("is_test").first()["prediction"] == 3
+    none = one.withColumn("is_test", F.lit(True))
+    assert ml.gaussian_naive_bayes(none, ["x"], "lab").where("prediction is not null").count() == 0
+    assert ml.knn_classify(none, ["x"], "lab", "rid").where("prediction is not null").count() == 0
