@@ -23,6 +23,9 @@ CASES = [
     (logs.movie_rating_stats, logs.MOVIE_RATING_STATS_SQL),
     (logs.rating_lookup_job, logs.RATING_LOOKUP_SQL),
     (text_jobs.word_frequency_job, text_jobs.WORD_COUNTS_SQL),
+    (logs.session_log_rejects, logs.SESSION_REJECTS_SQL),
+    (logs.play_log_rejects, logs.PLAY_REJECTS_SQL),
+    (logs.rating_log_rejects, logs.RATING_REJECTS_SQL),
 ]
 
 

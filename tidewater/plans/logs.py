@@ -326,3 +326,25 @@ SELECT 'User ID: ' || f[1] AS key,
        'Recommended Movie: ' || f[2] || ', Rating: ' || min(f[3]) AS value
 FROM f WHERE len(f) >= 3 AND f[1] = '1' AND f[2] = '31' GROUP BY f[1], f[2]
 """
+
+SESSION_REJECTS_SQL = f"""
+WITH f AS (SELECT line_id, file_name, line_no, value, {_SPLIT} AS f FROM session_log),
+t AS (
+  SELECT *, len(f) AS nf, {_TS.format(x='f[6]')} AS login, {_TS.format(x='f[8]')} AS logout
+  FROM f
+)
+SELECT line_id, file_name, line_no, value,
+       CASE WHEN nf < 8 THEN 'too_few_fields' WHEN login IS NULL THEN 'bad_login_time'
+            ELSE 'bad_logout_time' END AS reason
+FROM t WHERE nf < 8 OR login IS NULL OR logout IS NULL
+"""
+
+PLAY_REJECTS_SQL = f"""
+SELECT line_id, file_name, line_no, value, 'too_few_fields' AS reason
+FROM play_log WHERE line_no <> 0 AND len({_SPLIT}) < 3
+"""
+
+RATING_REJECTS_SQL = f"""
+SELECT line_id, file_name, line_no, value, 'too_few_fields' AS reason
+FROM rating_log WHERE len({_SPLIT}) < 3
+"""
