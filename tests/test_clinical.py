@@ -15,6 +15,8 @@ CASES = [
     (c.heart_trimmed_records, c.HEART_TRIMMED_SQL),
     (c.low_albumin_rows, c.LOW_ALBUMIN_SQL),
     (c.missing_value_profile, c.MISSING_VALUE_PROFILE_SQL),
+    (c.heart_column_profile, c.HEART_COLUMN_PROFILE_SQL),
+    (c.hepatitis_column_profile, c.HEPATITIS_COLUMN_PROFILE_SQL),
     (c.heart_correlation_matrix, c.HEART_CORRELATION_SQL),
     (c.hepatitis_correlation_matrix, c.HEPATITIS_CORRELATION_SQL),
     (c.heart_histograms, c.HEART_HISTOGRAMS_SQL),

@@ -492,3 +492,20 @@ SELECT CAST(x_bin AS INTEGER) AS x_bin, CAST(y_bin AS INTEGER) AS y_bin,
             AS BIGINT) AS count
 FROM g
 """
+
+
+def _column_profile_sql(source: str, columns: list[str]) -> str:
+    """Position, Spark type name, non-null count and rows of each column of ``source``."""
+    spark_type = ("CASE any_value(typeof({c})) WHEN 'BIGINT' THEN 'bigint' "
+                  "WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' "
+                  "WHEN 'INTEGER' THEN 'int' END")
+    return " UNION ALL ".join(
+        f"SELECT CAST({i} AS INTEGER) AS position, '{c}' AS column_name, "
+        f"{spark_type.format(c=c)} AS data_type, CAST(count({c}) AS BIGINT) AS non_null, "
+        f"CAST(count(*) AS BIGINT) AS rows FROM ({source})"
+        for i, c in enumerate(columns))
+
+
+HEART_COLUMN_PROFILE_SQL = _column_profile_sql(HEART_CLEANED_SQL, HEART_COLUMNS)
+HEPATITIS_COLUMN_PROFILE_SQL = _column_profile_sql("SELECT * FROM hepatitis_records",
+                                                   ["record_id", *HEPATITIS_DATA])
