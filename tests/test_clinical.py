@@ -45,3 +45,25 @@ def test_distributed_quartiles_match_reference_sql(spark, data_root):
         vals = c._heart_stage_values(spark, tables)
         box = stats.box_stats(vals, ["stage", "column_name"], distinct_limit=0)
         assert_matches(box, c.HEART_BOX_STATS_SQL, tables)
+
+
+def test_cleaning_laws(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    hep = c.hepatitis_cleaning_job(spark, tables)
+    again = c.clean_hepatitis(hep)
+    assert sorted(again.collect()) == sorted(hep.collect())
+    heart = c.heart_cleaning_job(spark, tables)
+    kept = heart.where("ca >= 0")
+    assert sorted(c.clean_heart(heart).collect()) == sorted(kept.collect())
+
+
+def test_correlation_laws(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    rows = {(r["col_a"], r["col_b"]): r["corr"]
+            for r in c.heart_correlation_matrix(spark, tables).collect()}
+    assert len(rows) == 196
+    for (a, b), v in rows.items():
+        other = rows[(b, a)]
+        assert (v is None and other is None) or abs(v - other) < 1e-12
+        if a == b and v is not None:
+            assert v == 1.0
