@@ -134,3 +134,17 @@ def test_command_line_runs_each_job(spark, scratch):
     assert _lines(spark, report) == ["20\t2", "Total Radio Count\t2", "Skip Count\t2"]
     with pytest.raises(SystemExit):
         text_job.main(["no_such_job", corpus, os.path.join(scratch, "x")])
+
+
+def test_parse_writers(spark, tables, scratch):
+    for writer, parsed, rejects in (
+            (logs.write_session_log_parse, logs.session_log_parse, logs.session_log_rejects),
+            (logs.write_play_log_parse, logs.play_log_parse, logs.play_log_rejects),
+            (logs.write_rating_log_parse, logs.rating_log_parse, logs.rating_log_rejects)):
+        out = os.path.join(scratch, writer.__name__)
+        writer(spark, tables, out)
+        written = spark.read.parquet(out)
+        assert written.where("status = 'accepted'").count() == parsed(spark, tables).count()
+        assert written.where("status = 'rejected'").count() == rejects(spark, tables).count()
+        with pytest.raises(Exception):
+            writer(spark, tables, out)

@@ -29,6 +29,12 @@ def session_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.session_rows(_lines(spark, tables_dir, "session_log"))
 
 
+def write_session_log_parse(spark: SparkSession, tables_dir: str, output: str) -> None:
+    """Write parsed sessions and the quarantine in one pass (``status=`` partitions)."""
+    logs.write_classified(logs.classify_session_lines(_lines(spark, tables_dir, "session_log")),
+                          logs.SESSION_COLUMNS, output)
+
+
 def session_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session lines that fail parsing, with file, line number and reason."""
     return logs.rejected(logs.classify_session_lines(_lines(spark, tables_dir, "session_log")))
@@ -72,6 +78,12 @@ def play_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.play_rows(_lines(spark, tables_dir, "play_log"))
 
 
+def write_play_log_parse(spark: SparkSession, tables_dir: str, output: str) -> None:
+    """Write parsed plays and the quarantine in one pass (``status=`` partitions)."""
+    logs.write_classified(logs.classify_play_lines(_lines(spark, tables_dir, "play_log")),
+                          logs.PLAY_COLUMNS, output)
+
+
 def play_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Play lines (headers aside) with fewer than three fields, with the reason."""
     return logs.rejected(logs.classify_play_lines(_lines(spark, tables_dir, "play_log")))
@@ -131,6 +143,12 @@ def rating_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.rating_rows(_lines(spark, tables_dir, "rating_log"))
 
 
+def write_rating_log_parse(spark: SparkSession, tables_dir: str, output: str) -> None:
+    """Write parsed ratings and the quarantine in one pass (``status=`` partitions)."""
+    logs.write_classified(logs.classify_rating_lines(_lines(spark, tables_dir, "rating_log")),
+                          logs.RATING_COLUMNS, output)
+
+
 def rating_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rating lines with fewer than three fields, with the reason."""
     return logs.rejected(logs.classify_rating_lines(_lines(spark, tables_dir, "rating_log")))
