@@ -76,3 +76,10 @@ def test_spread_leaves_multi_split_inputs_alone(spark, scratch):
     small = read_table(spark, scratch, "small", spread_on="id")
     assert "Exchange" not in plan(big)
     assert "hashpartitioning(id" in plan(small)
+
+
+def test_knn_limits_each_training_point_before_the_shuffle(spark, tables):
+    from tidewater.plans import models
+    p = plan(models.heart_knn_predictions(spark, tables))
+    assert "WindowGroupLimit" in p
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
