@@ -31,12 +31,15 @@ from tidewater.sources.tables import table_path
 LENGTH = 50
 WORD = 16
 LEFT = LENGTH - WORD
+# Bytes of text, and records, handled at once inside a task.
 _CHUNK = 1 << 20
+_ROWS = 1 << 14
+PART_BYTES = 8 << 20
 _BASE = 0x5851F42D4C957F2D
 _MASK = (1 << 64) - 1
 
-_RECORD = np.dtype([("key", "<u8"), ("context", "<u8"), ("doc", "<i8"), ("left", "u1"),
-                    ("right", "u1"), ("text", "u1", (LEFT + LENGTH,))])
+_RECORD = np.dtype([("doc", "<i8"), ("left", "u1"), ("right", "u1"),
+                    ("text", "u1", (LEFT + LENGTH,))])
 _REPLY = np.dtype([("context", "<u8"), ("left", "u1"), ("right", "u1")])
 
 
@@ -60,6 +63,26 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return per_worker(("powers", length), make)
 
 
+def _context(sums: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hash of the bytes around an anchor from their polynomial sum and their number."""
+    return _mix(sums + _mix((left.astype(np.int64) * 64 + right).astype(np.uint64)))
+
+
+def _record_contexts(rows: np.ndarray) -> np.ndarray:
+    """The ``context`` hash of records, from their text."""
+    up, down, numbers = _powers(LEFT + LENGTH)
+    out = np.empty(len(rows), np.uint64)
+    columns = np.arange(-LEFT, LENGTH)
+    for at in range(0, len(rows), _ROWS):
+        some = rows[at:at + _ROWS]
+        inside = (columns >= -some["left"].astype(int)[:, None]) & (columns
+                                                                    < some["right"][:, None])
+        sums = (np.where(inside, numbers[some["text"]], 0) * up[:LEFT + LENGTH]).sum(axis=1)
+        out[at:at + _ROWS] = _context(sums * down[LEFT - some["left"]], some["left"],
+                                      some["right"])
+    return out
+
+
 def _slide(x: np.ndarray, width: int, pick: Callable) -> np.ndarray:
     """``pick`` over every run of ``width`` neighbours, by doubling."""
     span = 1
@@ -96,10 +119,9 @@ def find_anchors(text: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
             whole = (right >= WORD) & (left + right >= LENGTH)
             at, row, left, right = at[whole], row[whole], left[whole], right[whole]
             around = (sums[at + right] - sums[at - left]) * down[at - left]
-            sides = (left * 64 + right).astype(np.uint64)
             for name, part in (("at", begin + at), ("row", row), ("key", words[at]),
                                ("left", left), ("right", right),
-                               ("context", _mix(around + _mix(sides)))):
+                               ("context", _context(around, left, right))):
                 found[name].append(part)
         first = last
     return {k: np.concatenate(v) if v else np.zeros(0, np.uint64 if k in ("key", "context")
@@ -123,12 +145,27 @@ def _by_bucket(part: int, keys: np.ndarray, rows: np.ndarray, buckets: int) -> p
     names = bucket[np.concatenate([[0], cuts])] if len(rows) else []
     return pa.table({"part": pa.array([part] * len(parts), pa.int32()),
                      "bucket": pa.array(np.asarray(names, np.int64), pa.int32()),
-                     "payload": pa.array([pa.compress(x.tobytes(), "zstd", asbytes=True)
-                                          if x.dtype == _RECORD else x.tobytes() for x in parts],
-                                         pa.binary()),
+                     "payload": pa.array([_packed(x) if x.dtype == _RECORD else x.tobytes()
+                                          for x in parts], pa.binary()),
                      "size": pa.array([x.nbytes for x in parts], pa.int64())})
 
 
+def _packed(rows: np.ndarray) -> bytes:
+    """Records column by column, which compresses better than row by row."""
+    columns = b"".join(rows[name].tobytes() for name in _RECORD.names)
+    return pa.compress(columns, "zstd", asbytes=True)
+
+
+def _unpacked(payload: bytes, size: int) -> np.ndarray:
+    data = np.frombuffer(pa.decompress(payload, size, "zstd", asbytes=True), np.uint8)
+    rows, at = np.empty(size // _RECORD.itemsize, _RECORD), 0
+    for name in _RECORD.names:
+        column = np.ascontiguousarray(rows[name])
+        rows[name] = data[at:at + column.nbytes].view(column.dtype.base).reshape(column.shape)
+        at += column.nbytes
+    return rows
+
+
 def _replies(parts: list[int], sources: np.ndarray, rows: np.ndarray) -> pa.Table:
     """One message of rows for each part that has any."""
     order = np.argsort(sources, kind="stable")
@@ -198,27 +235,28 @@ def left_agreement(before: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> n
     return out
 
 
-def covered_contexts(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def covered_contexts(found: np.ndarray,
+                     contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How far before and after its anchor each record repeats an earlier document."""
     left, right = np.zeros(len(found), np.int64), np.zeros(len(found), np.int64)
-    order = np.lexsort((found["doc"], found["context"]))
-    first = _firsts(found["context"][order])
+    order = np.lexsort((found["doc"], contexts))
+    first = _firsts(contexts[order])
     again = order[~first]
     earliest = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))][~first]
     again = again[found["doc"][again] > found["doc"][earliest]]
     left[again], right[again] = found["left"][again], found["right"][again]
 
+    # The suffix array: one suffix per distinct context, by the bytes from the anchor on.
     own = order[first]
     after = found["text"][own][:, LEFT:]
-    words = np.ascontiguousarray(np.pad(after[:, WORD:], ((0, 0), (0, 6)))).view(">u8")
-    suffixes = np.lexsort((*words.T[::-1], found["key"][own]))
+    words = np.ascontiguousarray(np.pad(after, ((0, 0), (0, -LENGTH % 8)))).view(">u8")
+    suffixes = np.lexsort(words.T[::-1])
     own, after = own[suffixes], after[suffixes]
-    before = found["text"][own][:, LEFT - 1::-1] if len(own) else after
-    keys, sizes = found["key"][own], found["right"][own].astype(np.int64)
+    before = found["text"][own][:, LEFT - 1::-1]
+    sizes = found["right"][own].astype(np.int64)
     common = np.zeros(len(own), np.int64)
-    same = np.flatnonzero(keys[1:] == keys[:-1]) + 1
-    common[same] = np.minimum(_agreement(after[same], after[same - 1]),
-                              np.minimum(sizes[same], sizes[same - 1]))
+    common[1:] = np.minimum(_agreement(after[1:], after[:-1]), np.minimum(sizes[1:], sizes[:-1]))
+    same = np.flatnonzero(common >= WORD)
     beside = np.zeros(len(own), np.int64)
     room = found["left"][own].astype(np.int64)
     beside[same] = np.minimum(_agreement(before[same], before[same - 1]),
@@ -246,7 +284,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     from texts under LENGTH bytes. Rows with equal ids never repeat each
     other; a null id comes after all others and stays null.
     """
-    parts = count_parts(docs, text)
+    parts = count_parts(docs, text, PART_BYTES)
     last = np.iinfo(np.int64).max
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(int(last)))
     dealt = docs.select(F.pmod(F.hash(key), F.lit(parts)).alias("part"), key.alias("doc_id"),
@@ -288,24 +326,26 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         # Anchors are listed in order of ids, so the first of equal contexts is the earliest.
         use = use[np.unique(found["context"][use], return_index=True)[1]]
         rows = np.zeros(len(use), _RECORD)
-        for field in ("key", "context", "left", "right"):
-            rows[field] = found[field][use]
-        rows["doc"] = ids[found["row"][use]]
-        offsets = np.arange(-LEFT, LENGTH)
-        inside = (offsets >= -found["left"][use][:, None]) & (offsets
-                                                              < found["right"][use][:, None])
-        spots = np.clip(found["at"][use][:, None] + offsets, 0, max(len(data) - 1, 0))
-        rows["text"] = np.where(inside, data[spots], 0) if len(use) else 0
-        return _by_bucket(name[0].as_py(), rows["key"], rows, parts)
+        rows["doc"], rows["left"], rows["right"] = (
+            ids[found["row"][use]], found["left"][use], found["right"][use])
+        columns = np.arange(-LEFT, LENGTH)
+        for at in range(0, len(use), _ROWS):
+            some = rows[at:at + _ROWS]
+            inside = (columns >= -some["left"].astype(int)[:, None]) & (columns
+                                                                        < some["right"][:, None])
+            spots = np.clip(found["at"][use[at:at + _ROWS], None] + columns, 0, len(data) - 1)
+            some["text"] = np.where(inside, data[spots], 0)
+        return _by_bucket(name[0].as_py(), found["key"][use], rows, parts)
 
     def compare(table: pa.Table) -> pa.Table:
-        rows = np.concatenate([np.frombuffer(pa.decompress(x.as_py(), n.as_py(), "zstd"), _RECORD)
+        rows = np.concatenate([_unpacked(x.as_py(), n.as_py())
                                for x, n in zip(table["payload"], table["size"])])
+        contexts = _record_contexts(rows)
         source = np.repeat(np.arange(len(table)), table["size"].to_numpy() // _RECORD.itemsize)
-        left, right = covered_contexts(rows)
+        left, right = covered_contexts(rows, contexts)
         hit = np.flatnonzero(right)
         reply = np.zeros(len(hit), _REPLY)
-        reply["context"], reply["left"], reply["right"] = rows["context"][hit], left[hit], right[hit]
+        reply["context"], reply["left"], reply["right"] = contexts[hit], left[hit], right[hit]
         return _replies(table["part"].to_pylist(), source[hit], reply)
 
     def cut(name: tuple, documents: pa.Table, covered: pa.Table) -> pa.Table:
