@@ -32,7 +32,7 @@ LENGTH = 50
 WORD = 16
 LEFT = LENGTH - WORD
 # Bytes of text, and records, handled at once inside a task.
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 _ROWS = 1 << 14
 PART_BYTES = 8 << 20
 _BASE = 0x5851F42D4C957F2D
@@ -59,7 +59,7 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         np.multiply.accumulate(down, out=down)
         return up, down, _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
-    length = 1 << max(21, (length - 1).bit_length())
+    length = 1 << max(19, (length - 1).bit_length())
     return per_worker(("powers", length), make)
 
 
@@ -137,9 +137,14 @@ def _documents(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _by_bucket(part: int, keys: np.ndarray, rows: np.ndarray, buckets: int) -> pa.Table:
-    """Rows sorted by key, cut into one message for each bucket of keys."""
-    order = np.argsort(keys, kind="stable")
-    bucket = ((keys[order] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    """One message of rows for each bucket of keys.
+
+    Anchors have small hashes, so only a key's lower half is spread evenly;
+    its last bit may be a mark.
+    """
+    bucket = ((keys & np.uint64(0xFFFFFFFE)) * np.uint64(buckets)) >> np.uint64(32)
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
     cuts = np.flatnonzero(np.diff(bucket)) + 1
     parts = np.split(rows[order], cuts) if len(rows) else []
     names = bucket[np.concatenate([[0], cuts])] if len(rows) else []
@@ -185,6 +190,14 @@ def _firsts(values: np.ndarray) -> np.ndarray:
     return np.concatenate([np.full(min(1, len(values)), True), values[1:] != values[:-1]])
 
 
+def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:
+    """Starts and ends of the runs that overlapping or touching ranges form together."""
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    new = np.flatnonzero(starts[1:] > reach[:-1]) + 1
+    return (starts[[0, *new]].tolist(), reach[[*(new - 1), -1]].tolist()) if len(order) else ([], [])
+
+
 def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How many leading columns of each row of ``a`` equal those of ``b``."""
     differ = a != b
@@ -362,9 +375,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             known = (reply["context"][place] == found["context"]) & ~again
             left[known], right[known] = reply["left"][place[known]], reply["right"][place[known]]
         hit = right > 0
-        change = np.bincount(found["at"][hit] - left[hit], minlength=len(data) + 1) - \
-            np.bincount(found["at"][hit] + right[hit], minlength=len(data) + 1)
-        gone = np.cumsum(change)[:len(data)] > 0
+        gone = np.zeros(len(data), bool)
+        for a, b in zip(*_united(found["at"][hit] - left[hit], found["at"][hit] + right[hit])):
+            gone[a:b] = True
         out = []
         for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
             drop = gone[a:b]
