@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import count_parts, per_worker
+from tidewater.llm.common import count_parts
+from tidewater.llm.hashing import mix, powers
 from tidewater.sources.tables import table_path
 
 LENGTH = 50
@@ -35,42 +36,20 @@ LEFT = LENGTH - WORD
 _CHUNK = 1 << 18
 _ROWS = 1 << 14
 PART_BYTES = 8 << 20
-_BASE = 0x5851F42D4C957F2D
-_MASK = (1 << 64) - 1
 
 _RECORD = np.dtype([("doc", "<i8"), ("left", "u1"), ("right", "u1"),
                     ("text", "u1", (LEFT + LENGTH,))])
 _REPLY = np.dtype([("context", "<u8"), ("left", "u1"), ("right", "u1")])
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(29))
-
-
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Powers of the hash base, of its inverse modulo 2^64, and a number for each byte."""
-
-    def make() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inverse = np.uint64(pow(_BASE, -1, 1 << 64))
-        up, down = (np.concatenate([[np.uint64(1)], np.full(length - 1, base, np.uint64)])
-                    for base in (np.uint64(_BASE), inverse))
-        np.multiply.accumulate(up, out=up)
-        np.multiply.accumulate(down, out=down)
-        return up, down, _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-
-    length = 1 << max(19, (length - 1).bit_length())
-    return per_worker(("powers", length), make)
-
-
 def _context(sums: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash of the bytes around an anchor from their polynomial sum and their number."""
-    return _mix(sums + _mix((left.astype(np.int64) * 64 + right).astype(np.uint64)))
+    return mix(sums + mix((left.astype(np.int64) * 64 + right).astype(np.uint64)))
 
 
 def _record_contexts(rows: np.ndarray) -> np.ndarray:
     """The ``context`` hash of records, from their text."""
-    up, down, numbers = _powers(LEFT + LENGTH)
+    up, down, numbers = powers(LEFT + LENGTH)
     out = np.empty(len(rows), np.uint64)
     columns = np.arange(-LEFT, LENGTH)
     for at in range(0, len(rows), _ROWS):
@@ -104,10 +83,10 @@ def find_anchors(text: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + _CHUNK, "right")) - 1)
         begin, end = int(bounds[first]), int(bounds[last])
         if end - begin >= LENGTH:
-            up, down, numbers = _powers(end - begin + 1)
+            up, down, numbers = powers(end - begin + 1)
             sums = np.zeros(end - begin + 1, np.uint64)
             np.cumsum(numbers[text[begin:end]] * up[:end - begin], out=sums[1:])
-            words = _mix((sums[WORD:] - sums[:-WORD]) * down[:end - begin - WORD + 1])
+            words = mix((sums[WORD:] - sums[:-WORD]) * down[:end - begin - WORD + 1])
             order = (words >> np.uint64(32)).astype(np.uint32)
             least = _slide(order, LEFT + 1, np.minimum)
             edge = np.zeros(LEFT, np.uint32)
