@@ -45,11 +45,12 @@ ASCII_SPACE = " \t\n\f\r"
 
 
 class Element:
-    __slots__ = ("tag", "classes", "children")
+    __slots__ = ("tag", "classes", "id", "children")
 
-    def __init__(self, tag: str, classes: list[str]):
+    def __init__(self, tag: str, classes: list[str], id: str = ""):
         self.tag = tag
         self.classes = classes
+        self.id = id
         self.children: list = []
 
     def text(self) -> str:
@@ -110,8 +111,9 @@ class _Builder(HTMLParser):
         self._pop_until("p")
 
     def _insert(self, tag: str, attrs, push: bool) -> None:
-        classes = _split_classes(dict(attrs).get("class"))
-        el = Element(tag, classes)
+        # Of a repeated attribute, the first counts.
+        first = dict(reversed(attrs))
+        el = Element(tag, _split_classes(first.get("class")), first.get("id") or "")
         self.stack[-1].children.append(el)
         if push:
             self.stack.append(el)
