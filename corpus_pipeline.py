@@ -26,10 +26,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Of repeated rows one stays. Documents without an id have no group and stay.
+    """
     groups = near_duplicates.link_near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    gone = groups.where("doc_id <> component_id").select("doc_id")
+    return (docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+            .select(docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +48,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their target weights."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id")
+    """Repeat or leave out documents so that sources meet their target weights.
+
+    Documents that share an id, or have none, share the largest number of copies.
+    """
+    copies = (mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id"))
+              .agg(F.max("copies").alias("copies")).where("copies > 0"))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(docs.columns))
 
