@@ -4,12 +4,13 @@
    kept. Documents with equal sets form one class from here on.
 2. Three minima make a band. Documents that share a band are candidates: a
    pair at the threshold shares none of the 32 bands once in 40 million.
-3. Of each minimum the low BITS bits stay, packed into six numbers. Counting
+3. Of each minimum the low BITS bits stay, packed into 32 numbers. Counting
    equal places, less those expected by chance, estimates the similarity of
    candidates; those well under the threshold go no further.
 4. The rest is confirmed on full sets. First each document meets the smallest
-   id of its bands only, which joins copies of one text without listing their
-   pairs. Then candidates that are still in different groups meet each other.
+   id of its bands and one neighbour in each band only, which joins copies of
+   one text without listing their pairs. Then candidates that are still in
+   different groups meet each other.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import slices
@@ -30,10 +31,15 @@ from tidewater.sources.tables import table_path
 SHINGLE = 5
 SIMILARITY = 0.75
 BANDS, BAND = 32, 3
-HASHES = BANDS * BAND
+HASHES = 512
 BITS = 4
-# Five standard deviations of the estimate lie between this and the threshold.
-LEAST_ESTIMATE = 0.53
+# A first look at QUICK of the minima spares most pairs the full count. Each limit lies more
+# than four standard deviations of its estimate below the threshold.
+QUICK, LEAST_QUICK, LEAST_ESTIMATE = 96, 0.53, 0.665
+# Partners of a document that are confirmed before groups are formed.
+FIRST_PARTNERS = 4
+# Ids (8 bytes each) that are sent to all executors rather than shuffling every text.
+MOST_SENT_IDS = 1_000_000
 _NIBBLES = 0x1111111111111111
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SIGNED = ("doc_id long, n_shingles long, digest array<long>, bits array<long>, "
@@ -97,7 +103,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits = (low.reshape(-1, 16, len(texts)) << shifts).sum(axis=1)
             bands = mix(np.arange(BANDS, dtype=np.uint64))[:, None]
             for i in range(BAND):
-                bands = mix(bands + minima[i::BAND])
+                bands = mix(bands + minima[i:BANDS * BAND:BAND])
             columns = [pa.FixedSizeListArray.from_arrays(
                 np.ascontiguousarray(x.T).view(np.int64).ravel(), len(x)).cast(pa.list_(pa.int64()))
                 for x in (digest, bits, bands)]
@@ -115,21 +121,36 @@ def _list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part["doc_id"], sets], ["doc_id", "shingles"])
 
 
+def _differing(a: Column, b: Column) -> Column:
+    """How many of the 16 places in two packed numbers differ."""
+    x = a.bitwiseXOR(b)
+    for shift in (2, 1):
+        x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
+    return F.bit_count(x.bitwiseAND(F.lit(_NIBBLES)))
+
+
+def _similarity(differing: Column, hashes: int) -> Column:
+    """Similarity from differing places, corrected for places equal by chance."""
+    return (1 - differing / F.lit(float(hashes)) - 2.0 ** -BITS) / (1 - 2.0 ** -BITS)
+
+
+def maybe_similar(a: Column, b: Column) -> Column:
+    """False where a part of two packed signatures already rules out the threshold."""
+    quick = functools.reduce(Column.__add__, (_differing(a[i], b[i]) for i in range(QUICK // 16)))
+    return _similarity(quick, QUICK) >= LEAST_QUICK
+
+
 def estimate(a: Column, b: Column) -> Column:
-    """Similarity of two packed signatures, corrected for places equal by chance."""
-    differing = []
-    for i in range(HASHES * BITS // 64):
-        x = a[i].bitwiseXOR(b[i])
-        for shift in (2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        differing.append(F.bit_count(x.bitwiseAND(F.lit(_NIBBLES))))
-    equal = 1 - functools.reduce(Column.__add__, differing) / F.lit(float(HASHES))
-    return (equal - 2.0 ** -BITS) / (1 - 2.0 ** -BITS)
+    """Similarity of two packed signatures."""
+    full = F.aggregate(F.zip_with(a, b, _differing), F.lit(0), lambda total, x: total + x)
+    return _similarity(full, HASHES)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    if wanted.count() <= MOST_SENT_IDS:
+        wanted = F.broadcast(wanted)
     sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(
         _list_sets, "doc_id long, shingles array<long>")
     joined = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -186,12 +207,17 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id",
     banded = materialize(banded.join(shared.where("n > 1"), "band").select("band", "head", "a"))
     bits = heads.select("head", "bits")
 
-    # Each document with the most similar of its bands' smallest ids.
-    stars = (banded.where("head > a").select("a", F.col("head").alias("b")).distinct()
-             .join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
-             .withColumn("e", estimate(F.col("x"), F.col("y"))).where(F.col("e") >= LEAST_ESTIMATE)
-             .groupBy("b").agg(F.max_by("a", F.struct("e", "a")).alias("a")))
-    links = confirmed(materialize(stars), texts)
+    # Each document with the most similar of its bands' smallest ids and neighbours.
+    before = F.lag("head").over(Window.partitionBy("band").orderBy(F.xxhash64("head", "band")))
+    met = banded.withColumn("before", before).select(
+        F.explode(F.array("a", "before")).alias("a"), F.col("head").alias("b"))
+    near = (met.where("a <> b").distinct()
+            .join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
+            .where(maybe_similar(F.col("x"), F.col("y")))
+            .withColumn("e", estimate(F.col("x"), F.col("y"))).where(F.col("e") >= LEAST_ESTIMATE))
+    best = Window.partitionBy("b").orderBy(F.desc("e"), "a")
+    first = near.withColumn("n", F.row_number().over(best)).where(F.col("n") <= FIRST_PARTNERS)
+    links = confirmed(materialize(first.select("a", "b")), texts)
     groups = components(links)
 
     # Candidates that these links leave in different groups.
@@ -199,12 +225,15 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id",
               .withColumn("group", F.coalesce("group", "head")))
     split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
         .where("low < high").select("band")
-    placed = placed.join(split, "band").join(bits, "head")
+    # A pair meets in the first band that it shares.
+    placed = placed.join(split, "band").join(heads.select("head", "bits", "bands"), "head")
     other = placed.toDF(*(f"{c}_b" for c in placed.columns))
     rest = (placed.join(other, (F.col("band") == F.col("band_b"))
                         & (F.col("group") < F.col("group_b"))
+                        & maybe_similar(F.col("bits"), F.col("bits_b"))
+                        & (F.array_intersect("bands", "bands_b")[0] == F.col("band"))
                         & (estimate(F.col("bits"), F.col("bits_b")) >= LEAST_ESTIMATE))
-            .select(F.col("head").alias("a"), F.col("head_b").alias("b")).distinct())
+            .select(F.col("head").alias("a"), F.col("head_b").alias("b")))
     groups = components(links.unionByName(confirmed(materialize(rest), texts)))
 
     classes = (heads.select("digest", "head").join(groups.toDF("head", "component"), "head", "left")

@@ -157,7 +157,7 @@ def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
     cuts = {n: sorted({*(found[n] or []), *(found[f"{n}_poor"] or [])}) for n in names}
     grows = F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0
     rules: list[list[Condition]] = []
-    while len(rules) < MOST_RULES:
+    while any(cuts.values()) and len(rules) < MOST_RULES:
         left = labelled.where(as_expression(rules))
         rule = _grow(left.where(grows), cuts)
         if not rule:
