@@ -24,7 +24,7 @@ from tidewater.sources.tables import table_path
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 # Documents rounded in one group.
-GROUP_ROWS = 50_000
+GROUP_ROWS = 4096
 _ROUNDED = "doc_id long, source string, size long, copies long, rest double"
 
 
