@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.functions import strings
 from tidewater.operators import activity, cells, clean, order, reshape, stats, words
 from tidewater.plans import clinical
 from tidewater.sources import logs, sinks, text
@@ -343,3 +344,17 @@ def test_accuracy_and_squared_error(spark):
     r = df.agg(ml.accuracy(df, "label").alias("a"), ml.accuracy(df, "label", percent=True)
                .alias("p"), ml.mean_squared_error("label").alias("m")).first()
     assert (r["a"], r["p"], r["m"]) == (0.75, 75.0, 0.25)
+
+
+def test_nan_is_missing_when_filtering_and_sorting(spark):
+    df = spark.createDataFrame([(1, 2.0), (2, float("nan")), (3, None), (4, 9.0)],
+                               "id int, v double")
+    assert [r.id for r in clean.filter_threshold(df, "v", ">", 1).collect()] == [1, 4]
+    found = [r.id for r in order.sort_rows(df, ["v"], ascending=False).collect()]
+    assert found[:2] == [4, 1]
+
+
+def test_integers_do_not_end_in_a_line_break(spark):
+    df = spark.createDataFrame([("1000",), ("1000\r",), ("1000\n",)], "v string")
+    found = [r[0] for r in df.select(strings.integer_or_null("v")).collect()]
+    assert found == [1000, None, None]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # The six ASCII whitespace characters of a Java "\s": space, tab, LF, VT, FF, CR.
 ASCII_WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
-DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
+DECIMAL_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -68,8 +68,11 @@ _OPS = {"<": "__lt__", "<=": "__le__", ">": "__gt__", ">=": "__ge__", "==": "__e
 
 
 def filter_threshold(df: DataFrame, col: str, op: str, bound) -> DataFrame:
-    """Rows with ``col op bound``; a missing value never passes."""
-    return df.where(getattr(F.col(col), _OPS[op])(F.lit(bound)))
+    """Rows with ``col op bound``; a missing value (NULL or NaN) never passes."""
+    value = F.col(col)
+    if dict(df.dtypes).get(col) in ("float", "double"):
+        value = F.nanvl(value, F.lit(None).cast("double"))
+    return df.where(getattr(value, _OPS[op])(F.lit(bound)))
 
 
 def missing_profile(df: DataFrame, table_name: str, sentinel: str = "?") -> DataFrame:

@@ -20,10 +20,12 @@ SPLIT_BUCKET_BITS = 20
 
 def sort_rows(df: DataFrame, by: Sequence[str],
               ascending: bool | Sequence[bool] = True) -> DataFrame:
-    """Sort with missing values last in either direction."""
+    """Sort with missing values (NULL or NaN) last in either direction."""
     asc = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)
-    keys = [F.col(c).asc_nulls_last() if a else F.col(c).desc_nulls_last()
-            for c, a in zip(by, asc)]
+    floats = {c for c, kind in df.dtypes if kind in ("float", "double")}
+    values = [F.nanvl(F.col(c), F.lit(None).cast("double")) if c in floats else F.col(c)
+              for c in by]
+    keys = [v.asc_nulls_last() if a else v.desc_nulls_last() for v, a in zip(values, asc)]
     return df.orderBy(*keys)
 
 
