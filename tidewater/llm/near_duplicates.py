@@ -4,13 +4,14 @@
    kept. Documents with equal sets form one class from here on.
 2. Three minima make a band. Documents that share a band are candidates: a
    pair at the threshold shares none of the 32 bands once in 40 million.
-3. Of each minimum the low BITS bits stay, packed into 32 numbers. Counting
+3. Of each minimum the low BITS bits stay, packed into 16 numbers. Counting
    equal places, less those expected by chance, estimates the similarity of
    candidates; those well under the threshold go no further.
 4. The rest is confirmed on full sets. First each document meets the smallest
    id of its bands and one neighbour in each band only, which joins copies of
-   one text without listing their pairs. Then candidates that are still in
-   different groups meet each other.
+   one text without listing their pairs. Then the documents that still have a
+   candidate in another group carry their sets to a join by band, which puts
+   out links only, never the pairs that it compares.
 """
 
 from __future__ import annotations
@@ -32,15 +33,16 @@ SHINGLE = 5
 SIMILARITY = 0.75
 BANDS, BAND = 32, 3
 HASHES = 512
-BITS = 4
+BITS = 2
+WORDS = HASHES * BITS // 64
 # A first look at QUICK of the minima spares most pairs the full count. Each limit lies more
 # than four standard deviations of its estimate below the threshold.
-QUICK, LEAST_QUICK, LEAST_ESTIMATE = 96, 0.53, 0.665
+QUICK, LEAST_QUICK, LEAST_ESTIMATE = 128, 0.56, 0.655
 # Partners of a document that are confirmed before groups are formed.
 FIRST_PARTNERS = 4
 # Ids (8 bytes each) that are sent to all executors rather than shuffling every text.
 MOST_SENT_IDS = 1_000_000
-_NIBBLES = 0x1111111111111111
+_LOW_BITS = 0x5555555555555555
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SIGNED = ("doc_id long, n_shingles long, digest array<long>, bits array<long>, "
            "bands array<long>")
@@ -99,8 +101,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for i in range(2):
                     digest[i, full] = np.add.reduceat(mix(hashes * factors[HASHES + i]), first)
             low = mix(minima) & np.uint64((1 << BITS) - 1)
-            shifts = (np.arange(16, dtype=np.uint64) * np.uint64(BITS))[None, :, None]
-            bits = (low.reshape(-1, 16, len(texts)) << shifts).sum(axis=1)
+            shifts = (np.arange(64 // BITS, dtype=np.uint64) * np.uint64(BITS))[None, :, None]
+            bits = (low.reshape(WORDS, -1, len(texts)) << shifts).sum(axis=1)
             bands = mix(np.arange(BANDS, dtype=np.uint64))[:, None]
             for i in range(BAND):
                 bands = mix(bands + minima[i:BANDS * BAND:BAND])
@@ -122,11 +124,10 @@ def _list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _differing(a: Column, b: Column) -> Column:
-    """How many of the 16 places in two packed numbers differ."""
+    """How many of the 32 places in two packed numbers differ."""
     x = a.bitwiseXOR(b)
-    for shift in (2, 1):
-        x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-    return F.bit_count(x.bitwiseAND(F.lit(_NIBBLES)))
+    x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+    return F.bit_count(x.bitwiseAND(F.lit(_LOW_BITS)))
 
 
 def _similarity(differing: Column, hashes: int) -> Column:
@@ -134,31 +135,46 @@ def _similarity(differing: Column, hashes: int) -> Column:
     return (1 - differing / F.lit(float(hashes)) - 2.0 ** -BITS) / (1 - 2.0 ** -BITS)
 
 
-def maybe_similar(a: Column, b: Column) -> Column:
-    """False where a part of two packed signatures already rules out the threshold."""
-    quick = functools.reduce(Column.__add__, (_differing(a[i], b[i]) for i in range(QUICK // 16)))
-    return _similarity(quick, QUICK) >= LEAST_QUICK
+def unpacked(array: str, name: str) -> list[Column]:
+    """The numbers of an array as columns name0, name1 and so on, which compare much faster."""
+    return [F.coalesce(F.col(array)[i], F.lit(0)).alias(f"{name}{i}") for i in range(WORDS)]
 
 
-def estimate(a: Column, b: Column) -> Column:
-    """Similarity of two packed signatures."""
-    full = F.aggregate(F.zip_with(a, b, _differing), F.lit(0), lambda total, x: total + x)
-    return _similarity(full, HASHES)
+def estimate(a: list[Column], b: list[Column]) -> Column:
+    """Similarity of two documents from as many packed numbers as are given."""
+    differing = functools.reduce(Column.__add__, map(_differing, a, b))
+    return _similarity(differing, len(a) * 64 // BITS)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+def look_similar(a: str, b: str) -> Column:
+    """Whether the packed columns a0... and b0... leave a chance of reaching the threshold."""
+    x, y = ([F.col(name.format(i)) for i in range(WORDS)] for name in (a, b))
+    quick = QUICK * BITS // 64
+    return ((estimate(x[:quick], y[:quick]) >= LEAST_QUICK)
+            & (estimate(x, y) >= LEAST_ESTIMATE))
+
+
+def sets_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The full shingle sets of the wanted ids: doc_id and shingles."""
+    wanted = materialize(ids.toDF("doc_id").distinct())
     if wanted.count() <= MOST_SENT_IDS:
         wanted = F.broadcast(wanted)
-    sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+    return texts.join(wanted, "doc_id", "left_semi").mapInArrow(
         _list_sets, "doc_id long, shingles array<long>")
-    joined = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-              .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
-    both = F.size(F.array_intersect("x", "y"))
-    either = F.size("x") + F.size("y") - both
-    return materialize(joined.where(100 * both >= round(100 * SIMILARITY) * either)
-                       .select("a", "b"))
+
+
+def similar(x: Column, y: Column) -> Column:
+    """Whether two full shingle sets reach the threshold, in whole numbers."""
+    both = F.size(F.array_intersect(x, y))
+    return 100 * both >= round(100 * SIMILARITY) * (F.size(x) + F.size(y) - both)
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    sets = sets_of(texts, pairs.select(F.explode(F.array("a", "b"))))
+    return materialize(
+        pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+        .where(similar(F.col("x"), F.col("y"))).select("a", "b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -187,6 +203,16 @@ def components(links: DataFrame) -> DataFrame:
         seen = state
 
 
+def _suffixed(df: DataFrame) -> DataFrame:
+    return df.toDF(*(f"{c}_b" for c in df.columns))
+
+
+def _candidates() -> Column:
+    """Join condition: look similar, and meet in the first band that both share."""
+    return ((F.col("band") == F.col("band_b")) & look_similar("bits{}", "bits{}_b")
+            & (F.array_intersect("bands", "bands_b")[0] == F.col("band")))
+
+
 def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id",
                          text: str = "text") -> DataFrame:
     """Set size and component of each document: doc_id, n_shingles, component_id.
@@ -205,16 +231,17 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id",
     banded = heads.select("head", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("head").alias("a"), F.count(F.lit(1)).alias("n"))
     banded = materialize(banded.join(shared.where("n > 1"), "band").select("band", "head", "a"))
-    bits = heads.select("head", "bits")
 
     # Each document with the most similar of its bands' smallest ids and neighbours.
     before = F.lag("head").over(Window.partitionBy("band").orderBy(F.xxhash64("head", "band")))
     met = banded.withColumn("before", before).select(
         F.explode(F.array("a", "before")).alias("a"), F.col("head").alias("b"))
     near = (met.where("a <> b").distinct()
-            .join(bits.toDF("a", "x"), "a").join(bits.toDF("b", "y"), "b")
-            .where(maybe_similar(F.col("x"), F.col("y")))
-            .withColumn("e", estimate(F.col("x"), F.col("y"))).where(F.col("e") >= LEAST_ESTIMATE))
+            .join(heads.select(F.col("head").alias("a"), *unpacked("bits", "x")), "a")
+            .join(heads.select(F.col("head").alias("b"), *unpacked("bits", "y")), "b")
+            .where(look_similar("x{}", "y{}"))
+            .select("a", "b", estimate(*([F.col(f"{c}{i}") for i in range(WORDS)] for c in "xy"))
+                    .alias("e")))
     best = Window.partitionBy("b").orderBy(F.desc("e"), "a")
     first = near.withColumn("n", F.row_number().over(best)).where(F.col("n") <= FIRST_PARTNERS)
     links = confirmed(materialize(first.select("a", "b")), texts)
@@ -225,16 +252,15 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id",
               .withColumn("group", F.coalesce("group", "head")))
     split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
         .where("low < high").select("band")
-    # A pair meets in the first band that it shares.
-    placed = placed.join(split, "band").join(heads.select("head", "bits", "bands"), "head")
-    other = placed.toDF(*(f"{c}_b" for c in placed.columns))
-    rest = (placed.join(other, (F.col("band") == F.col("band_b"))
-                        & (F.col("group") < F.col("group_b"))
-                        & maybe_similar(F.col("bits"), F.col("bits_b"))
-                        & (F.array_intersect("bands", "bands_b")[0] == F.col("band"))
-                        & (estimate(F.col("bits"), F.col("bits_b")) >= LEAST_ESTIMATE))
-            .select(F.col("head").alias("a"), F.col("head_b").alias("b")))
-    groups = components(links.unionByName(confirmed(materialize(rest), texts)))
+    placed = placed.join(split, "band").join(
+        heads.select("head", "bands", *unpacked("bits", "bits")), "head")
+    torn = materialize(placed.join(
+        _suffixed(placed), (F.col("group") != F.col("group_b")) & _candidates(), "left_semi"))
+    torn = torn.join(sets_of(texts, torn.select("head")).withColumnRenamed("doc_id", "head"), "head")
+    rest = torn.join(_suffixed(torn), (F.col("group") < F.col("group_b")) & _candidates()
+                     & similar(F.col("shingles"), F.col("shingles_b")))
+    groups = components(links.unionByName(
+        rest.select(F.col("head").alias("a"), F.col("head_b").alias("b"))))
 
     classes = (heads.select("digest", "head").join(groups.toDF("head", "component"), "head", "left")
                .select("digest", F.coalesce("component", "head").alias("component")))
