@@ -195,7 +195,7 @@ def test_catalog_table_ddl(spark, scratch):
     spark.sql(f"CREATE DATABASE IF NOT EXISTS cellsdb LOCATION '{scratch}/db'")
     spark.sql("USE cellsdb")
     try:
-        cells.create_table(spark, "flight", ["finfo", "fsh"], location=f"{scratch}/flight")
+        cells.create_table(spark, "flight", ["finfo", "fsh"])
         assert "flight" in cells.list_tables(spark)
         rows = spark.createDataFrame(
             [("2", "finfo", "source", "Oslo", 1), ("2", "fsh", "delay", "5 Min", 1),
@@ -212,6 +212,11 @@ def test_catalog_table_ddl(spark, scratch):
         assert cells.scan_table(spark, "flight").count() == 3
         assert [r["row_key"] for r in cells.scan_table(spark, "flight").collect()] == \
             ["10", "2", "2"]
+        # Added again, the family starts empty.
+        cells.add_family(spark, "flight", "revenue")
+        cells.put_cells(spark, "flight", bad.withColumn("value", F.lit("7")))
+        assert [r["value"] for r in cells.scan_table(spark, "flight").where(
+            "family = 'revenue'").collect()] == ["7"]
         cells.drop_table(spark, "flight")
         assert "flight" not in cells.list_tables(spark)
     finally:

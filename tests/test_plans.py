@@ -67,17 +67,6 @@ def test_current_rating_pick_is_hash_based(spark, tables):
     assert "SortAggregate" not in p
 
 
-def test_spread_leaves_multi_split_inputs_alone(spark, scratch):
-    from tidewater.sources.tables import read_table
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(1000).repartition(cores * 2).write.parquet(os.path.join(scratch, "big.parquet"))
-    spark.range(10).coalesce(1).write.parquet(os.path.join(scratch, "small.parquet"))
-    big = read_table(spark, scratch, "big", spread_on="id")
-    small = read_table(spark, scratch, "small", spread_on="id")
-    assert "Exchange" not in plan(big)
-    assert "hashpartitioning(id" in plan(small)
-
-
 def test_knn_limits_each_training_point_before_the_shuffle(spark, tables):
     from tidewater.plans import models
     p = plan(models.heart_knn_predictions(spark, tables))

@@ -21,10 +21,6 @@ EXISTING_ACTIONS = ("create", "add")
 MALFORMED = "malformed_column"
 ABSENT = "absent_family"
 
-# Schema logs are tiny; above this many changes the interval table is joined
-# adaptively instead of being broadcast.
-BROADCAST_CHANGES_LIMIT = 100_000
-
 
 def family_events(changes: DataFrame) -> DataFrame:
     """One event per (table, family, change): does the family exist after it?
@@ -80,8 +76,7 @@ def split_column(c: Column) -> tuple[Column, Column]:
     return fam, qual
 
 
-def classify_puts(puts: DataFrame, changes: DataFrame, table: str,
-                  broadcast_intervals: bool = True) -> DataFrame:
+def classify_puts(puts: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     """Every put with ``family``, ``qualifier``, ``reason`` and ``removed``.
 
     ``reason`` is NULL for a valid put, ``malformed_column`` when the column
@@ -97,8 +92,6 @@ def classify_puts(puts: DataFrame, changes: DataFrame, table: str,
                  | F.col("qualifier").isNull() | (F.col("qualifier") == ""))
     runs = (family_intervals(changes).where(F.col("table_name") == table)
             .select(F.col("family").alias("_fam"), "start_version", "end_version"))
-    if broadcast_intervals:
-        runs = F.broadcast(runs)
     cond = ((p["family"] == runs["_fam"]) & (p["version"] >= runs["start_version"])
             & (runs["end_version"].isNull() | (p["version"] < runs["end_version"])))
     joined = p.join(runs, cond, "left")
@@ -166,17 +159,18 @@ scan_cells = scan
 FAMILIES_PROPERTY = "cell.families"
 
 
-def create_table(spark, name: str, families, location: str | None = None) -> None:
+def create_table(spark, name: str, families) -> None:
     """Create a cell table partitioned by family, with its declared families.
 
     Cells are ``(row_key, qualifier, value, version)`` under a ``family``
     partition, so dropping a family is dropping a partition and a family
-    filter reads only its own files.
+    filter reads only its own files. The catalog owns the files, so the cells
+    of a dropped family are gone for good; name a database with a location of
+    its own to keep the table there.
     """
-    loc = f" LOCATION '{location}'" if location else ""
     spark.sql(
         f"CREATE TABLE {name} (row_key STRING, qualifier STRING, value STRING, "
-        f"version BIGINT, family STRING) USING parquet PARTITIONED BY (family){loc} "
+        f"version BIGINT, family STRING) USING parquet PARTITIONED BY (family) "
         f"TBLPROPERTIES ('{FAMILIES_PROPERTY}' = '{','.join(families)}')")
 
 

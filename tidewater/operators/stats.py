@@ -167,39 +167,26 @@ def histogram_2d(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
 
 # -------------------------------------------------------------- box plots
 
-# Largest number of distinct values per group for which exact quartiles are
-# computed by Spark's in-memory percentile; beyond it they are computed by a
-# distributed rank selection that never holds a group in one task.
-PERCENTILE_DISTINCT_LIMIT = 1_000_000
-
-
 def box_stats(values: DataFrame, keys: Sequence[str], whis: float = 1.5,
-              approx: bool = False, accuracy: int = 10000,
-              distinct_limit: int = PERCENTILE_DISTINCT_LIMIT) -> DataFrame:
+              approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Quartiles, whiskers and outlier counts of ``v`` per ``keys``.
 
     ``values`` holds ``keys...`` and a non-missing double ``v``. Quartiles
     interpolate linearly at position p(n-1). Exact quartiles come from
-    ``percentile`` when a sketch shows every group has at most
-    ``distinct_limit`` distinct values (its memory grows with them), and
-    otherwise from ``order.exact_quantiles``, which works in bounded memory
-    at any size. ``approx`` uses a mergeable sketch whose rank error is at
-    most n/accuracy. Whiskers are the extreme values within ``whis`` IQR of
-    the box; outliers are the values beyond them.
+    ``order.exact_quantiles``, which works in bounded memory at any size.
+    ``approx`` uses a mergeable sketch whose rank error is at most n/accuracy.
+    Whiskers are the extreme values within ``whis`` IQR of the box; outliers
+    are the values beyond them.
     """
     keys = list(keys)
     qs = [0.25, 0.5, 0.75]
     if approx:
-        quart = _percentile_quartiles(values, keys, qs, accuracy)
+        quart = values.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile_approx("v", qs, accuracy).alias("_q")).select(
+            *keys, "n", *[F.col("_q")[i].cast("double").alias(name)
+                          for i, name in enumerate(("q1", "median", "q3"))])
     else:
-        widest = values.groupBy(*keys).agg(F.approx_count_distinct("v").alias("_d")) \
-            .agg(F.max("_d")).first()[0] or 0
-        if widest <= distinct_limit:
-            quart = _percentile_quartiles(values, keys, qs, None)
-        else:
-            quart = exact_quantiles(values, keys, qs).select(
-                *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
-                F.col("q2").alias("q3"))
+        quart = exact_quantiles(values, keys, qs).toDF(*keys, "n", "q1", "median", "q3")
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(*keys, (F.col("q1") - whis * iqr).alias("_lo"),
                           (F.col("q3") + whis * iqr).alias("_hi"))
@@ -212,16 +199,6 @@ def box_stats(values: DataFrame, keys: Sequence[str], whis: float = 1.5,
         *keys, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
-def _percentile_quartiles(values: DataFrame, keys: list[str], qs: list[float],
-                        accuracy: int | None) -> DataFrame:
-    """Quartiles per group from ``percentile`` (exact) or ``percentile_approx``."""
-    q = F.percentile("v", qs) if accuracy is None else F.percentile_approx("v", qs, accuracy)
-    return values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        *keys, "n", F.col("_q")[0].cast("double").alias("q1"),
-        F.col("_q")[1].cast("double").alias("median"),
-        F.col("_q")[2].cast("double").alias("q3"))
-
-
 def box_outliers(values: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``values`` outside the whiskers of their group in ``stats``."""
     keys = list(keys)

@@ -27,23 +27,16 @@ WIDE_COLUMNS = {
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     puts = read_table(spark, tables_dir, "flight_cells",
-                      ["put_id", "row_key", "column_name", "value", "version"],
-                      spread_on="put_id")
+                      ["put_id", "row_key", "column_name", "value", "version"])
     changes = read_table(spark, tables_dir, "flight_family_changes",
                          ["change_id", "table_name", "action", "family", "version"])
     return puts, changes
 
 
 def classified_puts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every put with its family, qualifier, rejection reason and removal flag.
-
-    The interval table is broadcast after checking the size of the schema
-    log it comes from; a log beyond the limit is joined adaptively.
-    """
+    """Every put with its family, qualifier, rejection reason and removal flag."""
     puts, changes = _inputs(spark, tables_dir)
-    small = changes.limit(cells.BROADCAST_CHANGES_LIMIT + 1).count() <= \
-        cells.BROADCAST_CHANGES_LIMIT
-    return cells.classify_puts(puts, changes, TABLE, broadcast_intervals=small)
+    return cells.classify_puts(puts, changes, TABLE)
 
 
 def flight_put_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +99,7 @@ def write_flight_cells_job(spark: SparkSession, tables_dir: str, output: str,
      .write.mode("errorifexists").parquet(f"{output}/rejections"))
     live = [r["family"] for r in cell_table_catalog(spark, tables_dir)
             .where(F.col("table_name") == TABLE).collect()]
-    cells.create_table(spark, table_name, live, location=f"{output}/table")
+    cells.create_table(spark, table_name, live)
     cells.put_cells(spark, table_name, cells.surviving_puts(classified).select(
         "row_key", "family", "qualifier", "value", "version"))
     cells.scan_table(spark, table_name).write.mode("errorifexists").parquet(f"{output}/scan")

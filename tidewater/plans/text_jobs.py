@@ -10,7 +10,7 @@ from tidewater.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines", ["line_id", "value"], spread_on="line_id")
+    return read_table(spark, tables_dir, "text_lines", ["line_id", "value"])
 
 
 def word_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
