@@ -23,9 +23,9 @@ def tables(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def test_word_frequency_reads_two_columns_and_aggregates_partially(spark, tables):
+def test_word_frequency_reads_one_column_and_aggregates_partially(spark, tables):
     p = plan(text_jobs.word_frequency_job(spark, tables))
-    assert "ReadSchema: struct<line_id:bigint,value:string>" in p
+    assert "ReadSchema: struct<value:string>" in p
     assert p.count("HashAggregate") >= 2 and "partial_count" in p
 
 
