@@ -40,7 +40,9 @@ def rows() -> list[tuple]:
     edited[40] = "changed"
     texts = [base, base, " ".join(edited), f"{_words(rng, 30)} {shared}", "",
              f"{shared}\n{_words(rng, 40)}", None, "one two", "ONE  two", "&&& ### 12", "ß ĳ",
-             _words(rng, 3000), "ab " * 100, f"  {shared}  "]
+             _words(rng, 3000), "ab " * 100, f"  {shared}  ",
+             # Made up: texts that hold the tokenizer's end mark.
+             "end <|endoftext|> start", "<|endoftext|>  two  spaces"]
     return [(i, t, "xx" if i % 2 else None, None if i % 5 == 0 else f"s{i % 3}", i)
             for i, t in enumerate(texts)]
 

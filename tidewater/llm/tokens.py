@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,19 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
+def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+
+
 class WordCoder:
     """Encodes texts with a byte-level BPE tokenizer file of the tokenizers library.
 
     A byte-level tokenizer cuts a text into words and never merges across
     them, so each distinct word is encoded once and its ids are put wherever
     the word stands. The result equals encoding the whole text, and takes a
-    third of the time. Tokenizers of another kind encode whole texts.
+    third of the time. Texts that hold an added token of the tokenizer, such as
+    an end mark, are encoded whole, and so is every text by tokenizers of
+    another kind.
     """
 
     def __init__(self, path: str):
@@ -40,11 +48,12 @@ class WordCoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         cut = self.tokenizer.pre_tokenizer
         self.by_word = self.tokenizer.normalizer is None and type(cut).__name__ == "ByteLevel" \
             and cut.use_regex and not cut.add_prefix_space
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.added = "|".join(re.escape(token.content) for token in
+                              self.tokenizer.get_added_tokens_decoder().values())
         self.words = Tokenizer(self.tokenizer.model)
         self.cut = regex.compile(_BYTE_LEVEL_WORD).findall
         self.letters = _byte_letters()
@@ -56,8 +65,6 @@ class WordCoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as bytes, through the ids of its words."""
-        if not self.by_word:
-            return self._ids(self.tokenizer, texts)
         out = list(map(self.known.get, texts))
         missing = [i for i, ids in enumerate(out) if ids is None]
         cut = [self.cut(texts[i]) for i in missing]
@@ -74,13 +81,16 @@ class WordCoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; a null text has none."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        odd = np.full(len(texts), True) if not self.by_word else pc.match_substring_regex(
-            texts, _SPACE_AFTER_SPACE).to_numpy(zero_copy_only=False)
+        whole = np.full(len(texts), not self.by_word)
+        if self.by_word and self.added:
+            whole = _matches(texts, self.added)
+        odd = ~whole & _matches(texts, _SPACE_AFTER_SPACE)
         out: list[np.ndarray] = [None] * len(texts)
-        whole = np.flatnonzero(odd)
-        for i, ids in zip(whole, self._encode(texts.take(pa.array(whole)).to_pylist())):
-            out[i] = np.frombuffer(ids, self.dtype)
-        plain = np.flatnonzero(~odd)
+        for rows, encode in ((whole, partial(self._ids, self.tokenizer)), (odd, self._encode)):
+            at = np.flatnonzero(rows)
+            for i, ids in zip(at, encode(texts.take(pa.array(at)).to_pylist())):
+                out[i] = np.frombuffer(ids, self.dtype)
+        plain = np.flatnonzero(~whole & ~odd)
         if len(plain):
             parts = pc.split_pattern(texts.take(pa.array(plain)), " ")
             bounds = parts.offsets.to_numpy()
