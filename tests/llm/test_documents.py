@@ -185,6 +185,21 @@ def test_languages_of_unseen_text(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_languages_with_many_letters():
+    rng = random.Random(3)
+    first = {"aa": 0x61, "ko": 0xAC00, "zh": 0x4E00}
+
+    def text(lang: str, n: int) -> str:
+        return "".join(chr(first[lang] + rng.randrange(20 if lang == "aa" else 900))
+                       for _ in range(n))
+
+    parser = language.CrossParser({k: text(k, 6000) for k in first})
+    asked = [k for k in first for _ in range(20)]
+    names, scores = parser.identify([text(k, 5) for k in asked])
+    assert names == asked
+    assert (scores > 0).all()
+
+
 def test_quality_counts_and_rules(spark, docs, empty, rows):
     found = {r.doc_id: r for r in quality.text_statistics(docs).collect()}
     for key, text, *_ in rows:

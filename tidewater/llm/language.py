@@ -23,8 +23,13 @@ from tidewater.sources.tables import table_path
 LEARNED_CHARACTERS = 24_000
 CHARACTERS_PER_DOCUMENT = 600
 UNKNOWN = "und"
-# Letters told apart; rarer ones match nothing. Codes: 0 other letter, 1 no letter, last padding.
+# Codes: 1 no letter, then one for each of the most frequent letters, then digits, last padding.
+# Every other letter is written as its code point in digits, so that its script counts as well
+# and the automata stay small. Code 0 marks such letters until then.
 ALPHABET = 64
+DIGITS = 24
+_PLACES = DIGITS ** np.arange(3, -1, -1)
+_FIRST_DIGIT = ALPHABET - 1 - DIGITS
 _BLOCK = 256
 
 
@@ -76,14 +81,13 @@ class CrossParser:
         letters = sorted({c for c in text if c.isalpha()}, key=lambda c: (-text.count(c), c))
         self.codes = np.fromiter((not chr(i).isalpha() for i in range(0x110000)), np.uint8)
         self.is_letter = self.codes == 0
-        for i, letter in enumerate(letters[:ALPHABET - 3], 2):
+        for i, letter in enumerate(letters[:_FIRST_DIGIT - 2], 2):
             self.codes[ord(letter)] = i
         tables, self.start, size = [], [], 0
         self.bits = []
         for language in self.languages:
             codes = self._code(samples[language])[0]
-            # Other letters never match, so they are left out of what is learned.
-            table = automaton(codes[codes > 0].tolist())
+            table = automaton(codes.tolist())
             tables.append(np.where(table > 0, table + size, 0))
             self.start.append(size + 1)
             self.bits.append(np.log2(len(codes) + 2))
@@ -92,7 +96,12 @@ class CrossParser:
 
     def _code(self, text: str) -> tuple[np.ndarray, bool]:
         points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-        return self.codes[points], bool(self.is_letter[points].any())
+        codes = self.codes[points]
+        rare = points[codes == 0]
+        if len(rare):
+            codes = np.repeat(codes, np.where(codes == 0, len(_PLACES), 1))
+            codes[codes == 0] = (_FIRST_DIGIT + rare[:, None] // _PLACES % DIGITS).ravel()
+        return codes, bool(self.is_letter[points].any())
 
     def phrases(self, blocks: np.ndarray) -> np.ndarray:
         """Phrases that each language needs for each row of codes."""
