@@ -1,7 +1,9 @@
 """From raw documents to packed training windows, stage by stage.
 
 Each stage takes the documents that the stage before it kept, as a table, and
-returns documents again; the last one returns packed pieces.
+returns documents again; the last one returns packed pieces. The first stage
+numbers the rows, because ids can be missing or repeated; the others tell
+documents apart by that number.
 """
 
 from __future__ import annotations
@@ -13,48 +15,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import language, mixing, near_duplicates, packing, repeats
+from tidewater.operators.order import number_rows
 from tidewater.session import scratch_path
 from tidewater.sources.tables import table_path
 
+# The number of a row, in the order of ids.
+ROW = "row_number"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language and label the rest with theirs."""
+    """Drop documents without a recognisable language and label the rest with theirs.
+
+    Adds the column ROW. Rows without an id come last.
+    """
     samples = language.learn_samples(docs.where("lang is not null and text is not null"))
     found = language.identify_languages(docs, samples).where(
         F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    kept = found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    # Equal rows can change places, so the last key only spreads them over tasks.
+    return number_rows(kept, [F.col("doc_id").asc_nulls_last(), F.col("text"),
+                              F.xxhash64(*docs.columns), F.monotonically_increasing_id()], ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
-
-    Of repeated rows one stays. Documents without an id have no group and stay.
-    """
-    groups = near_duplicates.link_near_duplicates(docs)
-    gone = groups.where("doc_id <> component_id").select("doc_id")
-    return (docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-            .select(docs.columns))
+    """Keep the first document of each near-duplicate group."""
+    groups = near_duplicates.link_near_duplicates(docs, ROW)
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(ROW))
+    return docs.join(gone, ROW, "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents left without a word go."""
-    left = repeats.remove_repeats(docs).where("n_removed > 0").select(
-        "doc_id", F.try_validate_utf8(F.col("kept").cast("string")).alias("_whole"),
+    left = repeats.remove_repeats(docs, ROW).where("n_removed > 0").select(
+        F.col("doc_id").alias(ROW),
+        F.try_validate_utf8(F.col("kept").cast("string")).alias("_whole"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("_kept"))
-    cut = docs.join(left, "doc_id", "left").withColumn(
+    cut = docs.join(left, ROW, "left").withColumn(
         "text", F.coalesce("_whole", F.translate("_kept", "�", ""), "text"))
     return (cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
             .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their target weights.
-
-    Documents that share an id, or have none, share the largest number of copies.
-    """
-    copies = (mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.max("copies").alias("copies")).where("copies > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    """Repeat or leave out documents so that sources meet their target weights."""
+    copies = mixing.mix_sources(docs, doc_id=ROW).where("copies > 0").select(
+        F.col("doc_id").alias(ROW), "copies")
+    return (docs.join(copies, ROW)
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(docs.columns))
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import (
     language,
     main_text,
@@ -246,3 +247,19 @@ def test_nearest_vectors_recall(spark):
         hits += len({*np.argsort(-near)[:5]} & {*own.vec_id})
         assert sorted(own["rank"]) == [1, 2, 3, 4, 5]
     assert hits / len(found) >= 0.9 and len(found) == 600
+
+
+def test_pipeline_tells_rows_with_equal_or_no_ids_apart(spark):
+    rng = random.Random(8)
+    whole, passage, *own = (_words(rng, n) for n in (60, 20, 40, 40, 40, 40, 40))
+    rows = [(1, whole), (2, whole), (2, own[0]), (3, f"{passage} {own[1]}"),
+            (4, f"{own[2]} {passage}"), (4, own[3]), (None, f"{own[4]} {passage}")]
+    docs = spark.createDataFrame([(*r, "xx", "s") for r in rows],
+                                 "doc_id long, text string, lang string, source string")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_near_duplicates,
+                  corpus_pipeline.drop_repeated_passages):
+        docs = stage(spark, docs, "")
+    found = {(r.doc_id, r.text.strip()) for r in docs.collect()}
+    assert found == {(1, whole), (2, own[0]), (3, f"{passage} {own[1]}"), (4, own[2]),
+                     (4, own[3]), (None, own[4])}
+    assert corpus_pipeline.mix_to_weights(spark, docs, "").count() >= len(found)
