@@ -24,14 +24,18 @@ ROW = "row_number"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language and label the rest with theirs.
+    """Drop documents without a letter and label the rest with their language.
 
-    Adds the column ROW. Rows without an id come last.
+    Where no document has a label to learn from, ``lang`` stays as it is. Adds
+    the column ROW. Rows without an id come last.
     """
     samples = language.learn_samples(docs.where("lang is not null and text is not null"))
-    found = language.identify_languages(docs, samples).where(
-        F.col("lang_pred") != language.UNKNOWN)
-    kept = found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    if samples:
+        found = language.identify_languages(docs, samples).where(
+            F.col("lang_pred") != language.UNKNOWN)
+        kept = found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    else:
+        kept = docs.where(F.col("text").rlike(r"\p{L}"))
     # Equal rows can change places, so the last key only spreads them over tasks.
     return number_rows(kept, [F.col("doc_id").asc_nulls_last(), F.col("text"),
                               F.xxhash64(*docs.columns), F.monotonically_increasing_id()], ROW)

@@ -263,3 +263,10 @@ def test_pipeline_tells_rows_with_equal_or_no_ids_apart(spark):
     assert found == {(1, whole), (2, own[0]), (3, f"{passage} {own[1]}"), (4, own[2]),
                      (4, own[3]), (None, own[4])}
     assert corpus_pipeline.mix_to_weights(spark, docs, "").count() >= len(found)
+
+
+def test_pipeline_keeps_unlabelled_documents(spark):
+    rows = [(1, "some words"), (2, None), (3, "12 !?"), (4, "слова")]
+    docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(1, None), (4, None)}
