@@ -20,6 +20,7 @@ changes no element's text content for the selectors used here.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from html.parser import HTMLParser
 
@@ -42,6 +43,7 @@ BUTTON_SCOPE = SCOPE | {"button"}
 LIST_SCOPE = SCOPE | {"ol", "ul"}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ASCII_SPACE = " \t\n\f\r"
+_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 
 class Element:
@@ -119,6 +121,11 @@ class _Builder(HTMLParser):
             self.stack.append(el)
 
     # -- tokenizer callbacks
+    def parse_marked_section(self, i, report=1):
+        # Sections such as <![CDATA[...]]> or <![if ...]> are comments in HTML.
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "head", "body") and any(n.tag == tag for n in self.stack):
             return
@@ -181,6 +188,9 @@ def parse(html: str) -> Element:
     """Parse a document into a tree of ``Element`` nodes and text strings."""
     b = _Builder()
     b.feed(html)
+    if b.cdata_elem is None and _MARKUP.match(b.rawdata):
+        # A tag or comment that the end of the document cuts off is no text.
+        b.rawdata = ""
     b.close()
     return b.root
 
