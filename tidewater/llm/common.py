@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +56,18 @@ def per_worker(key: object, make: Callable[[], object]) -> object:
     """Make something once per Python worker and keep it between tasks.
 
     Functions reach the workers by value, so a module's own variables start
-    afresh in every task; a module object of the worker's does not.
+    afresh in every task; a module object of the worker's does not. Making
+    something new lets go of what only earlier stages used.
     """
-    kept = sys.modules.setdefault("_kept_between_tasks", types.ModuleType("_kept_between_tasks"))
-    if key not in vars(kept):
-        vars(kept)[key] = make()
-    return vars(kept)[key]
+    name = "_kept_between_tasks"
+    kept = vars(sys.modules.setdefault(name, types.ModuleType(name))).setdefault("kept", {})
+    task = TaskContext.get()
+    stage = task.stageId() if task else 0
+    if key not in kept:
+        for old in [k for k, (_, used) in kept.items() if used != stage]:
+            del kept[old]
+        pa.default_memory_pool().release_unused()
+        kept[key] = make(), stage
+    value, _ = kept[key]
+    kept[key] = value, stage
+    return value

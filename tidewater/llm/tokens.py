@@ -1,10 +1,8 @@
-"""Token ids of whole texts, with every distinct word encoded once per task."""
+"""Token ids of whole texts, with every distinct word encoded once."""
 
 from __future__ import annotations
 
-import itertools
 import re
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,33 +10,37 @@ import pyarrow.compute as pc
 
 from tidewater.llm.common import per_worker, spread_ranges
 
-# Words remembered by a Python worker; about 200 bytes each.
-REMEMBERED_WORDS = 500_000
+# Words that a Python worker remembers, as bytes of text and ids together.
+REMEMBERED_BYTES = 32 << 20
+_LONGEST_REMEMBERED = 40
+_WHITE = r"\s\x0b\x1c-\x1f\x{85}\p{Z}"
 # White space followed by a space: such a space does not start a word of its own.
-_SPACE_AFTER_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
+_SPACE_AFTER_SPACE = f"[{_WHITE}] "
+# Pieces between spaces that are one word as they stand, and those without other white space.
+_ONE_WORD = rf"^ ?(?:\p{{L}}+|\p{{N}}+|[^{_WHITE}\p{{L}}\p{{N}}]+)$"
+_NO_WHITE = f"^ ?[^{_WHITE}]+$"
 # How byte-level tokenizers cut a text into words before merging.
 _BYTE_LEVEL_WORD = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                     r"|\s+(?!\S)|\s+")
-
-
-def _byte_letters() -> dict[int, int]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = (b for b in range(256) if b not in printable)
-    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+# Where the ids of texts stand: all ids, then the start and number of each text's own.
+Coded = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def _matches(texts: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
 
 
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths) - lengths
+
+
 class WordCoder:
     """Encodes texts with a byte-level BPE tokenizer file of the tokenizers library.
 
     A byte-level tokenizer cuts a text into words and never merges across
     them, so each distinct word is encoded once and its ids are put wherever
     the word stands. The result equals encoding the whole text, and takes a
-    third of the time. Texts that hold an added token of the tokenizer, such as
+    fraction of the time. Texts that hold an added token of the tokenizer, such as
     an end mark, are encoded whole, and so is every text by tokenizers of
     another kind.
     """
@@ -46,6 +48,7 @@ class WordCoder:
     def __init__(self, path: str):
         import regex
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         cut = self.tokenizer.pre_tokenizer
@@ -55,56 +58,102 @@ class WordCoder:
         self.added = "|".join(re.escape(token.content) for token in
                               self.tokenizer.get_added_tokens_decoder().values())
         self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.cut = regex.compile(_BYTE_LEVEL_WORD).findall
-        self.letters = _byte_letters()
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, tokenizer, texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as bytes, through the ids of its words."""
-        out = list(map(self.known.get, texts))
-        missing = [i for i, ids in enumerate(out) if ids is None]
-        cut = [self.cut(texts[i]) for i in missing]
-        new = list({*itertools.chain.from_iterable(cut)} - self.known.keys())
-        spelled = [w.encode().decode("latin-1").translate(self.letters) for w in new]
-        fresh = dict(zip(new, self._ids(self.words, spelled)))
-        for i, words in zip(missing, cut):
-            out[i] = b"".join([fresh.get(w) or self.known[w] for w in words])
-        if len(self.known) < REMEMBERED_WORDS:
-            self.known |= fresh
-            self.known |= {texts[i]: out[i] for i in missing if len(texts[i]) < 30}
-        return out
+        none = np.zeros(0, np.int64)
+        self.known = pa.array([], pa.large_string())
+        self.known_ids: Coded = np.zeros(0, self.dtype), none, none
+
+    def _cut(self, pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all pieces, and how many each piece has."""
+        one = _matches(pieces, _ONE_WORD)
+        safe = ~one & _matches(pieces, _NO_WHITE)
+        counts = np.ones(len(pieces), np.int64)
+        # One call cuts all pieces without white space, as lines of one text.
+        lines = self.cut("\n".join(pieces.filter(pa.array(safe)).to_pylist()))
+        found = pa.array(lines, pa.large_string())
+        breaks = np.flatnonzero(pc.equal(found, "\n").to_numpy(zero_copy_only=False))
+        if safe.any():
+            counts[safe] = np.diff([-1, *breaks, len(lines)]) - 1
+        rest = np.flatnonzero(~one & ~safe)
+        others = [self.cut(x) for x in pieces.take(pa.array(rest)).to_pylist()]
+        counts[rest] = [len(x) for x in others]
+        words = pa.concat_arrays([
+            pieces.filter(pa.array(one)), found.filter(pc.not_equal(found, "\n")),
+            pa.array([w for x in others for w in x], pa.large_string())])
+        # The three kinds stand one after another; put their words in order of the pieces.
+        order = np.concatenate([np.flatnonzero(one), np.flatnonzero(safe), rest])
+        at = np.empty(len(pieces), np.int64)
+        at[order] = _starts(counts[order])
+        return words.take(pa.array(spread_ranges(at, counts))), counts
+
+    def _encode_new(self, pieces: pa.Array) -> Coded:
+        """Ids of pieces through those of their distinct words."""
+        words, counts = self._cut(pieces)
+        coded = words.dictionary_encode()
+        found = self.words.encode(coded.dictionary.to_pylist(), is_pretokenized=True,
+                                  add_special_tokens=False)
+        ids = np.array(found.ids, self.dtype)
+        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(coded.dictionary))
+        at = coded.indices.to_numpy().astype(np.int64)
+        flat = ids[spread_ranges(_starts(lengths)[at], lengths[at])]
+        ends = np.concatenate([[0], np.cumsum(lengths[at])])[np.cumsum([0, *counts])]
+        return flat, ends[:-1], np.diff(ends)
+
+    def _encode(self, pieces: pa.Array) -> Coded:
+        """Ids of pieces, remembered from earlier calls or new."""
+        place = pc.index_in(pieces, self.known)
+        new = pieces.filter(place.is_null())
+        known, starts, lengths = self.known_ids
+        if not len(new):
+            at = place.to_numpy()
+            return known, starts[at], lengths[at]
+        fresh, begin, count = self._encode_new(new)
+        at = place.fill_null(0).to_numpy().astype(np.int64)
+        missing = place.is_null().to_numpy(zero_copy_only=False)
+        at[missing] = len(starts) + np.arange(len(new))
+        starts, lengths = np.append(starts, begin + len(known)), np.append(lengths, count)
+        pool = np.append(known, fresh)
+        if self.known.nbytes + 16 * len(self.known) + known.nbytes < REMEMBERED_BYTES:
+            short = np.flatnonzero(pc.binary_length(new).to_numpy() <= _LONGEST_REMEMBERED)
+            kept = fresh[spread_ranges(begin[short], count[short])]
+            self.known = pa.concat_arrays([self.known, new.take(pa.array(short))])
+            before = len(self.known_ids[1])
+            self.known_ids = (np.append(known, kept),
+                              np.append(starts[:before], len(known) + _starts(count[short])),
+                              np.append(lengths[:before], count[short]))
+        return pool, starts[at], lengths[at]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; a null text has none."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        out: list[np.ndarray] = [np.zeros(0, self.dtype)] * len(texts)
         whole = np.full(len(texts), not self.by_word)
         if self.by_word and self.added:
             whole = _matches(texts, self.added)
+        at = np.flatnonzero(whole)
+        for i, x in zip(at, self.tokenizer.encode_batch_fast(texts.take(pa.array(at)).to_pylist(),
+                                                             add_special_tokens=False)):
+            out[i] = np.array(x.ids, self.dtype)
         odd = ~whole & _matches(texts, _SPACE_AFTER_SPACE)
-        out: list[np.ndarray] = [None] * len(texts)
-        for rows, encode in ((whole, partial(self._ids, self.tokenizer)), (odd, self._encode)):
-            at = np.flatnonzero(rows)
-            for i, ids in zip(at, encode(texts.take(pa.array(at)).to_pylist())):
-                out[i] = np.frombuffer(ids, self.dtype)
+        at = np.flatnonzero(odd)
+        if len(at):
+            ids, starts, lengths = self._encode_new(texts.take(pa.array(at)))
+            for i, a, n in zip(at, starts, lengths):
+                out[i] = ids[a:a + n]
         plain = np.flatnonzero(~whole & ~odd)
         if len(plain):
             parts = pc.split_pattern(texts.take(pa.array(plain)), " ")
-            bounds = parts.offsets.to_numpy()
-            coded = parts.flatten().dictionary_encode()
+            bounds, parts = parts.offsets.to_numpy(), parts.flatten()
+            coded = parts.dictionary_encode()
             at = coded.indices.to_numpy().astype(np.int64)
             # The first word of a text has no space before it.
-            firsts = parts.flatten().take(pa.array(bounds[:-1])).to_pylist()
-            ids = self._encode([" " + w for w in coded.dictionary.to_pylist()]) + \
-                self._encode(firsts)
-            at[bounds[:-1]] = len(coded.dictionary) + np.arange(len(plain))
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
-            starts = np.cumsum(lengths) - lengths
-            pool = np.frombuffer(b"".join(ids), self.dtype)
-            flat = pool[spread_ranges(starts[at], lengths[at])]
+            none, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+            spaced = pc.binary_join_element_wise(none, coded.dictionary, space)
+            firsts = parts.take(pa.array(bounds[:-1])).dictionary_encode()
+            at[bounds[:-1]] = len(spaced) + firsts.indices.to_numpy()
+            ids, starts, lengths = self._encode(pa.concat_arrays([spaced, firsts.dictionary]))
+            flat = ids[spread_ranges(starts[at], lengths[at])]
             ends = np.concatenate([[0], np.cumsum(lengths[at])])[bounds]
             for i, a, b in zip(plain, ends[:-1], ends[1:]):
                 out[i] = flat[a:b]
