@@ -10,8 +10,9 @@
 4. The rest is confirmed on full sets. First each document meets the smallest
    id of its bands and one neighbour in each band only, which joins copies of
    one text without listing their pairs. Then the documents that still have a
-   candidate in another group carry their sets to a join by band, which puts
-   out links only, never the pairs that it compares.
+   candidate in another group carry their sets to the bands they share. There,
+   blocks of documents are compared by counting common shingles for all pairs
+   at once, and only one link a document leaves a block.
 """
 
 from __future__ import annotations
@@ -42,6 +43,10 @@ QUICK, LEAST_QUICK, LEAST_ESTIMATE = 128, 0.56, 0.655
 FIRST_PARTNERS = 4
 # Ids (8 bytes each) that are sent to all executors rather than shuffling every text.
 MOST_SENT_IDS = 1_000_000
+# Documents of one band that are compared with each other, or with as many more, in one group.
+BLOCK = 1024
+# A shingle that at most this many documents of a group hold is counted pair by pair.
+RARE = 32
 _LOW_BITS = 0x5555555555555555
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SIGNED = ("doc_id long, n_shingles long, digest array<long>, bits array<long>, "
@@ -163,6 +168,76 @@ def sets_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
         _list_sets, "doc_id long, shingles array<long>")
 
 
+def _common(owners: np.ndarray, shingles: np.ndarray, count: int) -> np.ndarray:
+    """How many shingles each pair of ``count`` documents has in common."""
+    order = np.lexsort((owners, shingles))
+    owners, shingles = owners[order], shingles[order]
+    first = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+    holders = np.diff(np.append(first, len(shingles)))
+    often = np.repeat(holders > RARE, holders)
+    both = np.zeros(count * count, np.int64)
+    rare, group = owners[~often], np.repeat(np.arange(len(first)), holders)
+    own = group[~often]
+    for step in range(1, RARE):
+        same = np.flatnonzero(own[step:] == own[:-step])
+        if not len(same):
+            break
+        both += np.bincount(rare[same] * count + rare[same + step], minlength=count * count)
+    both = both.reshape(count, count)
+    both += both.T
+    # Shingles that many hold: sums of products of 0 and 1, some thousand shingles at a time.
+    column = np.cumsum(holders > RARE)[group[often]] - 1
+    for at in range(0, int(column.max(initial=-1)) + 1, 4096):
+        a, b = np.searchsorted(column, [at, at + 4096])
+        held = np.zeros((count, 4096), np.float32)
+        held[owners[often][a:b], column[a:b] - at] = 1
+        both += (held @ held.T).astype(np.int64)
+    return both
+
+
+def link_block(heads: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Pairs of documents that tie together all documents of a block that links connect.
+
+    ``shingles`` holds the sets one after another, ``sizes`` their lengths. A
+    pair of the result need not be linked itself, but both are in one component.
+    """
+    count = len(heads)
+    both = _common(np.repeat(np.arange(count), sizes), shingles, count)
+    linked = 100 * both >= round(100 * SIMILARITY) * (sizes[:, None] + sizes - both)
+    np.fill_diagonal(linked, True)
+    least = np.arange(count)
+    while True:
+        found = np.where(linked, least, count).min(axis=1)
+        found = found[found]
+        if (found == least).all():
+            break
+        least = found
+    joined = np.flatnonzero(least != np.arange(count))
+    return np.stack([heads[least[joined]], heads[joined]])
+
+
+def _link_blocks(table: pa.Table) -> pa.Table:
+    table = table.combine_chunks()
+    heads, first = np.unique(table["head"].to_numpy(), return_index=True)
+    sets = table["shingles"].combine_chunks().take(pa.array(first))
+    sizes = pa.compute.list_value_length(sets).to_numpy().astype(np.int64)
+    a, b = link_block(heads, sizes, sets.flatten().to_numpy())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def in_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Deal each band's rows to groups that bring every two of its blocks together.
+
+    ``blocks`` tells how many blocks a band has. Nearly all have one; a crowded
+    band is spread over as many groups as it has pairs of blocks.
+    """
+    own = F.pmod(F.xxhash64("head"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return (rows.join(blocks, "band").withColumns({"_own": own, "_other": other})
+            .withColumns({"low": F.least("_own", "_other"), "high": F.greatest("_own", "_other")})
+            .drop("_own", "_other", "blocks"))
+
+
 def similar(x: Column, y: Column) -> Column:
     """Whether two full shingle sets reach the threshold, in whole numbers."""
     both = F.size(F.array_intersect(x, y))
@@ -207,12 +282,6 @@ def _suffixed(df: DataFrame) -> DataFrame:
     return df.toDF(*(f"{c}_b" for c in df.columns))
 
 
-def _candidates() -> Column:
-    """Join condition: look similar, and meet in the first band that both share."""
-    return ((F.col("band") == F.col("band_b")) & look_similar("bits{}", "bits{}_b")
-            & (F.array_intersect("bands", "bands_b")[0] == F.col("band")))
-
-
 def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id",
                          text: str = "text") -> DataFrame:
     """Set size and component of each document: doc_id, n_shingles, component_id.
@@ -250,17 +319,19 @@ def link_near_duplicates(docs: DataFrame, doc_id: str = "doc_id",
     # Candidates that these links leave in different groups.
     placed = (banded.select("band", "head").join(groups.toDF("head", "group"), "head", "left")
               .withColumn("group", F.coalesce("group", "head")))
-    split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
-        .where("low < high").select("band")
-    placed = placed.join(split, "band").join(
-        heads.select("head", "bands", *unpacked("bits", "bits")), "head")
+    count = F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")
+    split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                       count).where("low < high").select("band", "blocks")
+    placed = in_blocks(placed, split).join(heads.select("head", *unpacked("bits", "bits")), "head")
+    met = functools.reduce(Column.__and__, (F.col(c) == F.col(f"{c}_b")
+                                            for c in ("band", "low", "high")))
     torn = materialize(placed.join(
-        _suffixed(placed), (F.col("group") != F.col("group_b")) & _candidates(), "left_semi"))
-    torn = torn.join(sets_of(texts, torn.select("head")).withColumnRenamed("doc_id", "head"), "head")
-    rest = torn.join(_suffixed(torn), (F.col("group") < F.col("group_b")) & _candidates()
-                     & similar(F.col("shingles"), F.col("shingles_b")))
-    groups = components(links.unionByName(
-        rest.select(F.col("head").alias("a"), F.col("head_b").alias("b"))))
+        _suffixed(placed), met & (F.col("group") != F.col("group_b"))
+        & look_similar("bits{}", "bits{}_b"), "left_semi").select("band", "head").distinct())
+    sets = sets_of(texts, torn.select("head")).withColumnRenamed("doc_id", "head")
+    rest = (in_blocks(torn, torn.groupBy("band").agg(count)).join(sets, "head")
+            .groupBy("band", "low", "high").applyInArrow(_link_blocks, "a long, b long"))
+    groups = components(links.unionByName(rest))
 
     classes = (heads.select("digest", "head").join(groups.toDF("head", "component"), "head", "left")
                .select("digest", F.coalesce("component", "head").alias("component")))
