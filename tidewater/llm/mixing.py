@@ -48,14 +48,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     total = F.sum("source_size").over(everything)
     capped = most * (F.sum("source_size").over(order) - F.col("source_size"))
     open_weight = F.sum("weight").over(everything) - F.sum("weight").over(order) + F.col("weight")
-    shared = ranked.withColumn("_share", (total - capped) / open_weight)
+    shared = ranked.withColumns({"_share": (total - capped) / open_weight,
+                                 "_turn": F.row_number().over(order)})
     # The first source that its share does not fill sets the share of all after it.
-    final = F.min(F.when(F.col("_share") <= F.col("_level"), F.struct("_level", "_share")))
+    final = F.min(F.when(F.col("_share") <= F.col("_level"), F.struct("_turn", "_share")))
     return (shared.withColumn("_final", final.over(everything)["_share"])
             .withColumn("target", F.least((most * F.col("source_size")).cast("double"),
                                           F.coalesce(F.col("_final") * F.col("weight"),
                                                      F.lit(float("inf")))))
-            .drop("_level", "_share", "_final"))
+            .drop("_level", "_share", "_turn", "_final"))
 
 
 def round_group(size: np.ndarray, copies: np.ndarray, rest: np.ndarray,
