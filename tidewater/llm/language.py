@@ -90,7 +90,8 @@ class CrossParser:
             table = automaton(codes.tolist())
             tables.append(np.where(table > 0, table + size, 0))
             self.start.append(size + 1)
-            self.bits.append(np.log2(len(codes) + 2))
+            # A phrase of a tiny sample is mostly one letter and must not be cheaper than that.
+            self.bits.append(max(np.log2(len(codes) + 2), np.log2(ALPHABET)))
             size += len(table)
         self.table = np.concatenate(tables).astype(np.int32).ravel()
 
@@ -151,9 +152,12 @@ def learn_samples(labelled: DataFrame, characters: int = LEARNED_CHARACTERS) ->
         return {}
     chance = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, needed / n))))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    # From anywhere in a long text, since many begin alike.
+    places = F.greatest(F.char_length("text") - CHARACTERS_PER_DOCUMENT + 1, F.lit(1))
+    start = (1 + F.pmod(F.xxhash64("doc_id", F.lit(1)), places)).cast("int")
     rows = (labelled.where(draw < chance[F.col("lang")] * float(1 << 40))
             .select("lang", draw.alias("draw"),
-                    F.substring("text", 1, CHARACTERS_PER_DOCUMENT).alias("text"))
+                    F.substr("text", start, F.lit(CHARACTERS_PER_DOCUMENT)).alias("text"))
             .orderBy("lang", "draw", "text").collect())
     samples: dict[str, str] = dict.fromkeys(counts, "")
     for row in rows:
