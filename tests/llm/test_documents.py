@@ -270,3 +270,131 @@ def test_pipeline_keeps_unlabelled_documents(spark):
     docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
     assert {(r.doc_id, r.lang) for r in kept} == {(1, None), (4, None)}
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    # Made-up pages of kinds that the model has not learned from.
+    ("<nav><a href=/>Home</a></nav><article><h1>Flood</h1><p>{0}<p>{0}<ul>{1}</ul></article>"
+     "<footer>Imprint</footer>", "Flood {0} {0} {2}"),
+    ("<p>{0}</p>", "{0}"), ("{0}", "{0}"), ("Hello  there", "Hello there"),
+    ("<nav><a href=/>Home</a></nav><article><h1>Sum</h1><![foo[x]]><p>{0}<p>So <math><mi>x</mi>"
+     "<mo>=</mo><mn>2</mn></math> it is.</article><![endif]", "Sum {0} So x = 2 it is."),
+    ("<div id=nav><a href=/>Home</a></div><h1>Flood</h1><p>{0}</p><p>{0}</p><p>The end.</p>"
+     "<div class=footer>Imprint</div>", "Flood {0} {0} The end."),
+])
+def test_main_text_of_other_pages(html, text):
+    rain = " ".join(["Rain fell on the hills until the river rose above the old bridge."] * 5)
+    names = [f"Report {i} of the water board" for i in range(12)]
+    links = "".join(f"<li><a href=/{i}>{name}</a></li>" for i, name in enumerate(names))
+    model = main_text.PageModel(main_text.PAGES)
+    assert model.extract(html.format(rain, links)) == text.format(rain, links, " ".join(names))
+
+
+def test_targets_equal_repeated_capping(spark):
+    rng = random.Random(12)
+    for _ in range(12):
+        sizes = {f"s{i}": rng.choice([0, 20, 50, 100, 100, 100, 1000]) for i in
+                 range(rng.randint(1, 9))}
+        weight = {k: (5, 2, 1)[i % 3] for i, k in enumerate(sorted(sizes))}
+        target, total = {}, sum(sizes.values())
+        while True:
+            left = {k: w for k, w in weight.items() if k not in target}
+            share = (total - sum(target.values())) / max(1, sum(left.values()))
+            over = {k: 3 * sizes[k] for k, w in left.items() if share * w > 3 * sizes[k]}
+            if not over:
+                break
+            target |= over
+        target |= {k: share * w for k, w in left.items()}
+        found = mixing.source_targets(spark.createDataFrame([*sizes.items()],
+                                                            "source string, source_size long"))
+        assert {r.source: r.target for r in found.collect()} == pytest.approx(target)
+
+
+def test_a_language_with_hardly_any_text_changes_nothing():
+    rng = random.Random(9)
+    parts = {"aa": ["tion", "the", "ing"], "bb": ["eau", "que", "les"]}
+
+    def text(lang: str, n: int) -> str:
+        return " ".join("".join(rng.choices(parts[lang], k=2)) for _ in range(n))
+
+    samples = {k: text(k, 900) for k in parts}
+    asked = [(k, text(k, 20)) for k in parts for _ in range(50)]
+    for tiny in ("", "x", "the inge", "12"):
+        names, _ = language.CrossParser(samples | {"zz": tiny}).identify([t for _, t in asked])
+        assert names == [k for k, _ in asked]
+
+
+def test_windows_have_no_padding_in_any_number_of_tasks(spark, tokenizer):
+    rng = random.Random(7)
+    rows = [(i, _words(rng, rng.randint(0, 400)), "", "", 0) for i in range(600)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(97)
+    pieces = packing.pack_documents(docs, tokenizer, window=256).toPandas()
+    for _, own in pieces.groupby("doc_id"):
+        own = own.sort_values("start")
+        assert (own.start == own.length.cumsum() - own.length).all()
+        assert own.length.sum() == own.doc_tokens.iloc[0]
+    filled = pieces.groupby("sequence_id").length.sum()
+    assert filled.max() == 256 and all(n & (n - 1) == 0 for n in filled)
+
+
+def test_many_open_windows_are_filled_up():
+    windows = packing.Windows(1024)
+    for i in range(2 * packing.MOST_OPEN):
+        windows.place(packing.Piece(i, 0, np.full(600, i, "<u4"), 600))
+    windows.fill_up()
+    rows = windows.take().to_pandas()
+    assert rows.length.sum() == 600 * 2 * packing.MOST_OPEN
+    assert all(n & (n - 1) == 0 for n in rows.groupby("sequence_id").length.sum())
+
+
+def test_a_large_group_just_under_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 50)
+    rng = random.Random(21)
+    base = [_words(rng, 1) + str(i) for i in range(200)]
+    texts = []
+    for i in range(260):
+        own = list(base)
+        # Up to three words, far apart, are exchanged in each text.
+        for place in rng.sample(range(5, 195, 10), 3 if i % 4 else 5):
+            own[place] = f"w{i}x{place}"
+        texts.append(" ".join(own))
+    docs = spark.createDataFrame([(i, t, "", "", 0) for i, t in enumerate(texts)], SCHEMA)
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(196)} for t in texts]
+    group = [*range(len(texts))]
+    for a in range(len(texts)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    found = near_duplicates.link_near_duplicates(docs).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == group
+    assert 5 < len({*group}) < 250
+
+
+def test_common_shingles_of_all_pairs():
+    rng = np.random.default_rng(3)
+    sets = [np.sort(rng.choice(400, rng.integers(1, 150), replace=False)) for _ in range(120)]
+    both = near_duplicates._common(np.repeat(np.arange(120), [*map(len, sets)]),
+                                   np.concatenate(sets), 120)
+    for a in range(120):
+        for b in range(a):
+            assert both[a, b] == both[b, a] == len({*sets[a]} & {*sets[b]})
+
+
+@pytest.mark.parametrize("count", [0, 60])
+def test_every_stage_takes_tables_with_clashing_columns(spark, count):
+    rng = random.Random(count)
+    clashing = ["row_number", "copies", "_kept", "doc", "kept", "lang_pred", "score", "valid",
+                "component_id", "part", "_mid", "_offset"]
+    rows = [(i, _words(rng, 30), "xx", "s", 0, *range(len(clashing))) for i in range(count)]
+    docs = spark.createDataFrame(rows, ", ".join([SCHEMA, *(f"{c} int" for c in clashing)]))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        path = scratch_path(spark, "test-stage")
+        stage(spark, docs, "").write.parquet(path)
+        docs = spark.read.parquet(path)
+        assert docs.count() == count, name
+        assert docs.columns[:5 + len(clashing)] == [*SCHEMA.split()[:1], "text", "lang", "source",
+                                                    "start", *clashing]
+        assert all(r[5:5 + len(clashing)] == tuple(range(len(clashing))) for r in docs.collect())
+    assert corpus_pipeline.pack_windows(spark, docs, "").select("doc_id").distinct().count() == count

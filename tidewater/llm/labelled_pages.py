@@ -55,5 +55,16 @@ _PAGES = [
     <article class="+"><h1>LINE</h1><p>LINE</p><p>LINE</p><ol><li>LINE</li></ol><dl><dt>NAME</dt>
     <dd>LINE</dd></dl></article><div class="related"><h2>NAME</h2><p>LINE</p><a href=/1>LINE</a></div></main>
     <footer class="site-footer"><p>LONG</p></footer>""",
+    """<nav><a href=/1>NAME</a></nav><article class="+"><h1>LINE</h1><p>LONG</p><p>LONG</p><h2>NAME</h2>
+    <ul>SOURCES</ul></article><footer>LINE</footer>""",
+    """<div class="menu"><ul><li><a href=/1>NAME</a></li></ul></div><div class="content +"><h1>NAME</h1>
+    <p>LONG</p><ol class="references">SOURCES</ol></div><div class="sidebar"><ul>SOURCES</ul></div>""",
+    """<div id="top"><a href=/1>NAME</a></div><div id="main-content" class="+"><h2>LINE</h2><p>LONG</p>
+    <p>LINE</p><h4>NAME</h4><ul>SOURCES</ul><p>LONG</p><ul>SOURCES</ul></div><div id="bottom">LINE</div>""",
+    """<p class="+">LONG</p>""", """<html><body class="+"><p>LONG</p></body></html>""",
+    """<html><body class="+"><h1>NAME</h1>LONG<br><br>LONG</body></html>""",
+    """<div class="+"><p>LONG</p><p>LONG</p></div>""", """<body class="+">LONG</body>""",
+    """<body class="+">LINE</body>""",
 ]
-PAGES = [p.replace("LONG", LONG).replace("LINE", LINE).replace("NAME", NAME) for p in _PAGES]
+SOURCES = "<li><a href=/s>LINE</a></li>" * 8
+PAGES = [p.replace("SOURCES", SOURCES).replace("LONG", LONG).replace("LINE", LINE).replace("NAME", NAME) for p in _PAGES]
