@@ -3,7 +3,8 @@
 Each stage takes the documents that the stage before it kept, as a table, and
 returns documents again; the last one returns packed pieces. The first stage
 numbers the rows, because ids can be missing or repeated; the others tell
-documents apart by that number.
+documents apart by that number. Decisions are joined to whole documents kept in
+one column, so other columns may have any name but ROW.
 """
 
 from __future__ import annotations
@@ -19,8 +20,13 @@ from tidewater.operators.order import number_rows
 from tidewater.session import scratch_path
 from tidewater.sources.tables import table_path
 
-# The number of a row, in the order of ids.
-ROW = "row_number"
+# The number of a row, in the order of ids. An input column of this name is replaced.
+ROW = "_corpus_row"
+
+
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``doc``, beside its number."""
+    return docs.select(ROW, F.struct("*").alias("doc"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,44 +35,50 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Where no document has a label to learn from, ``lang`` stays as it is. Adds
     the column ROW. Rows without an id come last.
     """
-    samples = language.learn_samples(docs.where("lang is not null and text is not null"))
+    samples = language.learn_samples(docs.select("doc_id", "text", "lang").where(
+        "lang is not null and text is not null"))
+    whole = docs.drop(ROW).select(F.struct("*").alias("doc"))
     if samples:
-        found = language.identify_languages(docs, samples).where(
-            F.col("lang_pred") != language.UNKNOWN)
-        kept = found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+        kept = (language.identify_languages(whole, samples, "doc.text")
+                .where(F.col("lang_pred") != language.UNKNOWN)
+                .select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")))
     else:
-        kept = docs.where(F.col("text").rlike(r"\p{L}"))
+        kept = whole.where(F.col("doc.text").rlike(r"\p{L}"))
     # Equal rows can change places, so the last key only spreads them over tasks.
-    return number_rows(kept, [F.col("doc_id").asc_nulls_last(), F.col("text"),
-                              F.xxhash64(*docs.columns), F.monotonically_increasing_id()], ROW)
+    return number_rows(kept, [F.col("doc.doc_id").asc_nulls_last(), F.col("doc.text"),
+                              F.xxhash64("doc"), F.monotonically_increasing_id()], ROW) \
+        .select("doc.*", ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each near-duplicate group."""
     groups = near_duplicates.link_near_duplicates(docs, ROW)
     gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(ROW))
-    return docs.join(gone, ROW, "left_anti").select(docs.columns)
+    return docs.join(gone, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents left without a word go."""
     left = repeats.remove_repeats(docs, ROW).where("n_removed > 0").select(
         F.col("doc_id").alias(ROW),
-        F.try_validate_utf8(F.col("kept").cast("string")).alias("_whole"),
-        F.make_valid_utf8(F.col("kept").cast("string")).alias("_kept"))
-    cut = docs.join(left, ROW, "left").withColumn(
-        "text", F.coalesce("_whole", F.translate("_kept", "�", ""), "text"))
-    return (cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns))
+        F.try_validate_utf8(F.col("kept").cast("string")).alias("valid"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("mended"))
+    # A cut inside a letter leaves half of it, which goes too.
+    text = F.coalesce("valid", F.translate("mended", "�", ""), "doc.text")
+    doc = F.col("doc").withField("text", text)
+    if "n_chars" in docs.columns:
+        doc = doc.withField("n_chars", F.char_length(text).cast("long"))
+    return (_whole(docs).join(left, ROW, "left").where(text.rlike(r"[^\x20\x09-\x0D]"))
+            .select(doc.alias("doc")).select("doc.*"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
     copies = mixing.mix_sources(docs, doc_id=ROW).where("copies > 0").select(
         F.col("doc_id").alias(ROW), "copies")
-    return (docs.join(copies, ROW)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+    return (_whole(docs).join(copies, ROW)
+            .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("doc.*"))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
