@@ -25,6 +25,11 @@ CASES = [
     (text_jobs.word_frequency_job, text_jobs.WORD_COUNTS_SQL),
     (logs.session_log_rejects, logs.SESSION_REJECTS_SQL),
     (logs.play_log_rejects, logs.PLAY_REJECTS_SQL),
+    (logs.related_tracks, logs.RELATED_TRACKS_SQL),
+    (logs.concurrent_sessions_by_day, logs.CONCURRENT_SESSIONS_SQL),
+    (logs.radio_skip_rejects, logs.RADIO_SKIP_REJECTS_SQL),
+    (logs.log_ingest_report, logs.LOG_INGEST_REPORT_SQL),
+    (text_jobs.file_keywords, text_jobs.FILE_KEYWORDS_SQL),
     (logs.rating_log_rejects, logs.RATING_REJECTS_SQL),
 ]
 

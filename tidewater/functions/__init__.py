@@ -8,14 +8,14 @@ from tidewater.functions.strings import (
     split_fields,
     unicode_strip,
 )
-from tidewater.functions.times import parse_local_timestamp
+from tidewater.functions.times import parse_utc_timestamp
 
 __all__ = [
     "ascii_whitespace_tokens",
     "control_trim",
     "decimal_or_null",
     "integer_or_null",
-    "parse_local_timestamp",
+    "parse_utc_timestamp",
     "split_fields",
     "unicode_strip",
 ]

@@ -10,17 +10,13 @@ from pyspark.sql import functions as F
 LOG_TIMESTAMP_FORMAT = "yyyy-M-d H:m:s[.SSSSSSSSS]"
 
 
-def parse_local_timestamp(c: Column | str, fmt: str = LOG_TIMESTAMP_FORMAT,
-                          session_zone: str = "UTC") -> Column:
+def parse_utc_timestamp(c: Column | str, fmt: str = LOG_TIMESTAMP_FORMAT) -> Column:
     """Parse text to a timestamp taken as UTC; NULL when it is not a real time.
 
     Parsing is strict, so a day that does not exist (30 February) gives NULL.
-    Fractions beyond microseconds are truncated. Spark reads the text in the
-    session zone, which the jobs pin to UTC; for another zone the instant is
-    shifted back to UTC.
+    Fractions beyond microseconds are truncated. The text is read with an
+    explicit offset, so the session's time zone and its clock changes don't
+    matter.
     """
     col = F.col(c) if isinstance(c, str) else c
-    ts = F.try_to_timestamp(col, F.lit(fmt))
-    if session_zone.upper() not in ("UTC", "GMT", "Z", "+00:00", "ETC/UTC"):
-        ts = F.from_utc_timestamp(ts, session_zone)
-    return ts
+    return F.try_to_timestamp(F.concat(col, F.lit(" Z")), F.lit(f"{fmt} X"))

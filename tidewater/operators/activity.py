@@ -71,8 +71,10 @@ def approx_duration_quantiles(sessions: DataFrame, quantiles=(0.5, 0.9, 0.99),
     agg = pos.agg(F.count(F.lit(1)).alias("n"),
                   F.percentile_approx("duration_ms", list(quantiles), accuracy).alias("v"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    # Without a positive duration there is no array; each quantile keeps its row, without a value.
+    none = F.array(*[F.lit(None).cast(dict(sessions.dtypes)["duration_ms"])] * len(quantiles))
     return agg.select(
-        F.inline(F.arrays_zip(qs.alias("quantile"), F.col("v").alias("value_ms"))),
+        F.inline(F.arrays_zip(qs.alias("quantile"), F.coalesce("v", none).alias("value_ms"))),
         "n").select("quantile", "n", F.col("value_ms").cast("bigint").alias("value_ms"))
 
 

@@ -12,6 +12,7 @@ a put is a join against a table with a few rows per family.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,7 +84,8 @@ def classify_puts(puts: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     has no colon or an empty family or qualifier, else ``absent_family``
     when the family (case-sensitive) does not exist in ``table`` at the
     put's version. ``removed`` marks valid puts whose family is deleted
-    later. Puts are joined to the interval table by family and version
+    later, and ``since_version`` tells since when the family of a valid put
+    existed. Puts are joined to the interval table by family and version
     range; each put matches at most one run.
     """
     fam, qual = split_column(F.col("column_name"))
@@ -99,7 +101,8 @@ def classify_puts(puts: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     return joined.select(
         *puts.columns, "family", "qualifier",
         F.when(malformed, F.lit(MALFORMED)).when(~matched, F.lit(ABSENT)).alias("reason"),
-        (matched & F.col("end_version").isNotNull()).alias("removed"))
+        (matched & F.col("end_version").isNotNull()).alias("removed"),
+        F.when(~malformed, F.col("start_version")).alias("since_version"))
 
 
 def surviving_puts(classified: DataFrame) -> DataFrame:
@@ -124,6 +127,44 @@ def scan(puts: DataFrame) -> DataFrame:
     return latest_cells(puts).orderBy("row_key", "family", "qualifier")
 
 
+def scans_over_time(puts: DataFrame, changes: DataFrame, table: str) -> DataFrame:
+    """What a scan finds after each schema change of ``table`` and at the end.
+
+    One row per moment and family that exists at it: as_of, family, row_keys
+    and cells, both 0 while the family is empty. A moment is the version of a
+    change, or the greatest version of all. A cell is there from its first put
+    until its family is deleted, so one pass finds the first moment that each
+    cell and row key is seen at, and the rest are sums of these counts. The
+    moments, as many as schema changes, travel as one array.
+    """
+    valid = classify_puts(puts, changes, table).where(F.col("reason").isNull())
+    versions = changes.where(F.col("table_name") == table).select("version")
+    last = changes.select("version").unionByName(puts.select("version")).agg(
+        F.max("version").alias("version"))
+    moments = versions.unionByName(last).agg(F.array_sort(F.collect_set("version"))).scalar()
+
+    run = ["family", "since_version"]
+    found = valid.groupBy(*run, "row_key", "qualifier").agg(F.min("version").alias("version"))
+    rows = found.groupBy(*run, "row_key").agg(F.min("version").alias("version"))
+    seen = (found.select(*run, "version", F.lit(1).alias("cells"), F.lit(0).alias("row_keys"))
+            .unionByName(rows.select(*run, "version", F.lit(0).alias("cells"),
+                                     F.lit(1).alias("row_keys"))))
+    first = F.get(F.filter(F.col("moments"), lambda m: m >= F.col("version")), 0)
+    new = (seen.withColumn("moments", moments).withColumn("seen_at", first)
+           .groupBy(*run, "seen_at").agg(F.sum("cells").alias("cells"),
+                                         F.sum("row_keys").alias("row_keys")))
+    live = F.filter(F.col("moments"), lambda m: (m >= F.col("start_version")) & (
+        F.col("end_version").isNull() | (m < F.col("end_version"))))
+    runs = (family_intervals(changes).where(F.col("table_name") == table)
+            .withColumn("moments", moments)
+            .select("family", F.col("start_version").alias("since_version"),
+                    F.explode(live).alias("as_of")))
+    counted = F.col("seen_at") <= F.col("as_of")
+    return runs.join(new, run, "left").groupBy("as_of", "family").agg(
+        *(F.coalesce(F.sum(F.when(counted, F.col(c))), F.lit(0)).alias(c)
+          for c in ("row_keys", "cells")))
+
+
 def cells_to_table(puts: DataFrame, mapping: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One row per row key, one column per mapped ``(family, qualifier)``.
 
@@ -227,6 +268,59 @@ def put_cells(spark, name: str, cells: DataFrame) -> None:
     cells.select(*spark.table(name).columns).write.insertInto(name)
 
 
+def replay(spark, name: str, puts: DataFrame, changes: DataFrame, table: str) -> None:
+    """Build the catalog table ``name`` by applying changes and puts in version order.
+
+    ``changes`` are those of ``table``, one row per schema change, and are read
+    to the driver. Between two changes, all valid puts of that time are
+    appended at once. A change comes before the puts of its own version. If the
+    log drops the table without creating it again, no table is left.
+    """
+    valid = classify_puts(puts, changes, table).where(F.col("reason").isNull())
+    log = changes.where(F.col("table_name") == table).orderBy("version", "change_id").collect()
+    exists = False
+    for change, following in zip(log, [*log[1:], None]):
+        if change["action"] == "drop_table":
+            drop_table(spark, name)
+            exists = False
+        elif change["action"] == "delete":
+            if exists:
+                drop_family(spark, name, change["family"])
+        elif exists:
+            add_family(spark, name, change["family"])
+        else:
+            create_table(spark, name, [change["family"]])
+            exists = True
+        if following and following["version"] == change["version"]:
+            continue
+        arrived = valid.where(F.col("version") >= change["version"])
+        if following:
+            arrived = arrived.where(F.col("version") < following["version"])
+        if exists:
+            put_cells(spark, name, arrived)
+
+
+def compact_table(spark, name: str, live: DataFrame | None = None) -> str:
+    """Rewrite a cell table to one entry for each cell, its newest value.
+
+    ``live`` (family, since_version) drops cells of families that were deleted
+    since, and those put before a family was added again. The compacted table is
+    complete before it takes the name; the one it replaces stays under the name
+    that is returned, until its owner drops it. Later puts apply as before.
+    """
+    cells = spark.table(name)
+    if live is not None:
+        cells = cells.join(live.select("family", "since_version"), "family").where(
+            F.col("version") >= F.col("since_version")).drop("since_version")
+    run = uuid.uuid4().hex[:12]
+    new, old = f"{name}_compact_{run}", f"{name}_before_{run}"
+    create_table(spark, new, table_families(spark, name))
+    put_cells(spark, new, latest_cells(cells))
+    spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    return old
+
+
 def scan_table(spark, name: str) -> DataFrame:
     """Newest value of every cell of a catalog table, in scan order."""
     return scan(spark.table(name))

@@ -179,9 +179,13 @@ def fill_missing(df: DataFrame, value, cols: Iterable[str] | None = None) -> Dat
 def min_max_scale(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     """``(x - min) / (max - min)`` over the whole column; NULL when max equals min.
 
+    NaN counts as missing: it stays out of both and its result is NULL.
+
     Minimum and maximum are scalar subqueries, which the optimizer merges
     into one aggregate.
     """
-    lo = df.select(F.min(col)).scalar()
-    hi = df.select(F.max(col)).scalar()
-    return df.withColumn(out or col, F.try_divide(F.col(col) - lo, hi - lo))
+    value = F.col(col).cast("double")
+    value = F.when(~F.isnan(value), value)
+    lo = df.select(F.min(value)).scalar()
+    hi = df.select(F.max(value)).scalar()
+    return df.withColumn(out or col, F.try_divide(value - lo, hi - lo))

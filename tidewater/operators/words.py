@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.strings import ascii_whitespace_tokens
@@ -38,6 +38,28 @@ def word_frequency(lines: DataFrame, col: str = "value", keep_empty: bool = True
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def keywords(lines: DataFrame, document: str, col: str = "value", count: int = 10) -> DataFrame:
+    """The words that tell each document apart from the others.
+
+    A word's score is its occurrences in the document times the logarithm of
+    all documents over those that hold it, rounded to 9 decimals. Returns the
+    ``count`` best with a score above 0: the document, position (from 1), word,
+    count, files and score. Ties go by word in byte order. Words of every
+    document score 0 and leave before anything is joined on them.
+    """
+    total = lines.agg(F.count_distinct(document)).scalar()
+    words = (lines.select(document, F.explode(ascii_whitespace_tokens(col)).alias("token"))
+             .where("token <> ''").groupBy(document, F.lower("token").alias("word"))
+             .agg(F.count(F.lit(1)).alias("count")))
+    spread = (words.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+              .where(F.col("files") < total))
+    score = F.round(F.col("count") * F.log(total / F.col("files")), 9)
+    best = Window.partitionBy(document).orderBy(F.desc("score"), "word")
+    return (words.join(spread, "word").withColumn("score", score).where("score > 0")
+            .withColumn("position", F.row_number().over(best)).where(F.col("position") <= count)
+            .select(document, "position", "word", "count", "files", "score"))
+
+
 def vocabulary_size(lines: DataFrame, col: str = "value", rsd: float = 0.0075) -> DataFrame:
     """One row: exact ``tokens`` and HyperLogLog++ ``distinct_est`` of words.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import clean, order, stats
+from tidewater.sources.delimited import read_headerless
 from tidewater.sources.tables import read_table
 
 HEART_NUMERIC = ["age", "sex", "cp", "trestbps", "chol", "fbs", "restecg", "thalach",
@@ -74,6 +75,29 @@ def hepatitis_cleaning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_hepatitis(hepatitis_raw(spark, tables_dir))
 
 
+def import_heart_files(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned records from headerless exam files: 14 columns, named by position.
+
+    ``ca`` and ``thal`` are read as text, so that their ``?`` can be counted
+    before cleaning. Equal records each keep their row.
+    """
+    return clean_heart(read_heart_files(spark, path))
+
+
+def read_heart_files(spark: SparkSession, path: str) -> DataFrame:
+    """The exam files' records as they stand, with named columns."""
+    kinds = ["double"] * len(HEART_NUMERIC) + ["string"] * len(HEART_TEXT) + ["bigint"]
+    schema = ", ".join(f"_c{i} {kind}" for i, kind in enumerate(kinds))
+    return clean.rename_positional(read_headerless(spark, path, schema=schema), HEART_COLUMNS[1:])
+
+
+def write_heart_import(spark: SparkSession, path: str, output: str) -> list:
+    """Import exam files into a cleaned table; returns missing and ``?`` counts per column."""
+    profile = clean.missing_profile(read_heart_files(spark, path), "heart_files").collect()
+    import_heart_files(spark, path).write.mode("errorifexists").parquet(output)
+    return profile
+
+
 def write_heart_cleaning(spark: SparkSession, tables_dir: str, output: str) -> dict:
     """Profile before cleaning, write the cleaned table, report ``?`` left after.
 

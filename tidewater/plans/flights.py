@@ -7,10 +7,13 @@ surviving value of each cell scanned, and delays totalled.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import cells
+from tidewater.session import materialize
 from tidewater.sources.tables import read_table
 
 TABLE = "flight"
@@ -84,24 +87,71 @@ def flight_delay_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                      F.col("delayed_flights")))
 
 
+def flight_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row keys and cells of each family after every schema change of the flight table."""
+    puts, changes = _inputs(spark, tables_dir)
+    return cells.scans_over_time(puts, changes, TABLE)
+
+
+def write_flight_replay(spark: SparkSession, tables_dir: str, output: str,
+                        table_name: str = TABLE) -> DataFrame:
+    """Replay changes and puts into the catalog table ``table_name``, in version order.
+
+    Invalid puts go to ``rejections`` and the counts after each change to
+    ``history``, both under ``output``. Returns the replayed table's scan.
+    """
+    puts, changes = _inputs(spark, tables_dir)
+    flight_put_rejections(spark, tables_dir).write.mode("errorifexists").parquet(
+        f"{output}/rejections")
+    cells.replay(spark, table_name, puts, changes, TABLE)
+    flight_replay_job(spark, tables_dir).write.mode("errorifexists").parquet(f"{output}/history")
+    return cells.scan_table(spark, table_name)
+
+
+def store_in_batches(spark: SparkSession, name: str, puts: DataFrame, batches: int) -> None:
+    """Create a cell table and append valid puts in several batches, as a stream would."""
+    families = [r["family"] for r in puts.select("family").distinct().collect()]
+    cells.create_table(spark, name, families)
+    for batch in range(batches):
+        cells.put_cells(spark, name, puts.where(
+            F.pmod(F.xxhash64("put_id"), F.lit(batches)) == batch))
+
+
+def cell_table_compaction_job(spark: SparkSession, tables_dir: str,
+                              batches: int = 4) -> DataFrame:
+    """Entries of each family before and after compacting the stored flight cells.
+
+    The puts are stored in batches in a table of this run's own, which is
+    compacted, counted and dropped again.
+    """
+    name = f"cells_{uuid.uuid4().hex}"
+    valid = classified_puts(spark, tables_dir).where(F.col("reason").isNull())
+    store_in_batches(spark, name, valid, batches)
+    count = F.count(F.lit(1))
+    live = cell_table_catalog(spark, tables_dir).where(F.col("table_name") == TABLE)
+    old = cells.compact_table(spark, name, live)
+    before = spark.table(old).groupBy("family").agg(count.alias("puts_before"))
+    after = spark.table(name).groupBy("family").agg(count.alias("cells_after"))
+    left = F.coalesce("cells_after", F.lit(0))
+    report = materialize(before.join(after, "family", "left").select(
+        "family", "puts_before", left.alias("cells_after"),
+        (F.col("puts_before") - left).alias("removed")))
+    for table in (old, name):
+        cells.drop_table(spark, table)
+    return report
+
+
 def write_flight_cells_job(spark: SparkSession, tables_dir: str, output: str,
                            table_name: str = TABLE) -> DataFrame:
     """Replay the notes into a catalog table and write the scan and wide table.
 
-    Creates ``table_name`` partitioned by family with the families live at
-    the end of the log, appends the surviving puts, and writes
-    ``rejections``, ``scan`` (in scan order) and ``wide`` under ``output``.
-    Returns the one-row delay total.
+    Applies family adds, family deletes and puts to ``table_name`` in version
+    order, and writes ``rejections``, ``scan`` (in scan order) and ``wide``
+    under ``output``. Returns the one-row delay total.
     """
-    classified = classified_puts(spark, tables_dir)
-    (classified.where(F.col("reason").isNotNull())
-     .select("put_id", "row_key", "column_name", "version", "reason")
-     .write.mode("errorifexists").parquet(f"{output}/rejections"))
-    live = [r["family"] for r in cell_table_catalog(spark, tables_dir)
-            .where(F.col("table_name") == TABLE).collect()]
-    cells.create_table(spark, table_name, live)
-    cells.put_cells(spark, table_name, cells.surviving_puts(classified).select(
-        "row_key", "family", "qualifier", "value", "version"))
+    flight_put_rejections(spark, tables_dir).write.mode("errorifexists").parquet(
+        f"{output}/rejections")
+    cells.replay(spark, table_name, *_inputs(spark, tables_dir), TABLE)
     cells.scan_table(spark, table_name).write.mode("errorifexists").parquet(f"{output}/scan")
     flight_wide_table(spark, tables_dir).write.mode("errorifexists").parquet(f"{output}/wide")
     return flight_cells_job(spark, tables_dir)
@@ -194,6 +244,37 @@ SELECT source, dest, CAST(count(*) AS BIGINT) AS flights,
 FROM wide WHERE source IS NOT NULL AND dest IS NOT NULL GROUP BY source, dest
 """
 
+FLIGHT_REPLAY_SQL = f"""{_PUT_STATE_SQL},
+m AS (
+  SELECT version AS as_of FROM flight_family_changes WHERE table_name = 'flight'
+  UNION SELECT greatest((SELECT max(version) FROM flight_family_changes),
+                        (SELECT max(version) FROM flight_cells))
+), f AS (
+  SELECT as_of, family FROM m, (SELECT DISTINCT family FROM ev WHERE table_name = 'flight') k
+  WHERE (SELECT e.exists FROM ev e WHERE e.table_name = 'flight' AND e.family = k.family
+           AND e.version <= as_of ORDER BY e.version DESC, e.change_id DESC LIMIT 1)
+), d AS (
+  SELECT f.as_of, f.family,
+    (SELECT max(version) FROM ev e WHERE e.table_name = 'flight' AND e.family = f.family
+       AND NOT e.exists AND e.version <= f.as_of) AS emptied
+  FROM f
+)
+SELECT d.as_of, d.family, CAST(count(DISTINCT c.row_key) AS BIGINT) AS row_keys,
+       CAST(count(DISTINCT (c.row_key, c.qualifier)) FILTER (WHERE c.row_key IS NOT NULL)
+            AS BIGINT) AS cells
+FROM d LEFT JOIN c ON c.reason IS NULL AND c.family = d.family AND c.version <= d.as_of
+  AND (d.emptied IS NULL OR c.version > d.emptied)
+GROUP BY d.as_of, d.family
+"""
+
+CELL_TABLE_COMPACTION_SQL = f"""{_LATEST_SQL},
+b AS (SELECT family, count(*) AS n FROM c WHERE reason IS NULL GROUP BY family),
+a AS (SELECT family, count(*) AS n FROM l WHERE rn = 1 GROUP BY family)
+SELECT b.family, CAST(b.n AS BIGINT) AS puts_before, CAST(coalesce(a.n, 0) AS BIGINT) AS cells_after,
+       CAST(b.n - coalesce(a.n, 0) AS BIGINT) AS removed
+FROM b LEFT JOIN a USING (family)
+"""
+
 CELL_TABLE_CATALOG_SQL = f"""
 WITH {_FAMILY_STATE_SQL},
 o AS (

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import activity
+from tidewater.operators import activity, concurrency, overlap
+from tidewater.operators.reshape import union_subsets
 from tidewater.sources import logs
 from tidewater.sources.sinks import write_key_value
 from tidewater.sources.tables import read_table
@@ -50,10 +51,14 @@ def longest_session_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.longest_session(_valid_sessions(spark, tables_dir))
 
 
-def write_longest_sessions(spark: SparkSession, tables_dir: str, output: str) -> None:
-    """Write ``user<TAB>login,logout`` lines in user byte order (empty when none)."""
+def write_longest_sessions(spark: SparkSession, tables_dir: str, output: str) -> int:
+    """Write ``user<TAB>login,logout`` lines in user byte order (empty when none).
+
+    Returns how many lines of the log were invalid and so skipped.
+    """
     df = longest_session_job(spark, tables_dir)
     write_key_value(df, output, "user_id", F.concat_ws(",", "login", "logout"))
+    return session_log_rejects(spark, tables_dir).count()
 
 
 def top_session_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,6 +76,33 @@ def approx_session_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.approx_duration_quantiles(session_log_parse(spark, tables_dir))
 
 
+def concurrent_sessions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, the most sessions open at once and when that was first reached."""
+    sessions = session_log_parse(spark, tables_dir).select(
+        "user_id", "session_id", "login", "logout").distinct()
+    return concurrency.daily_peaks(sessions, "login", "logout").withColumnRenamed(
+        "peak", "peak_sessions").select("day", "peak_sessions", "peak_at")
+
+
+def log_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file: lines, headers skipped, lines accepted and rejected."""
+    kinds = {"session_log": logs.classify_session_lines,
+             "play_log": lambda lines: logs.classify_play_lines(lines, None),
+             "rating_log": logs.classify_rating_lines}
+    reports = []
+    for name, classify in kinds.items():
+        # Only play files begin with a header that is skipped.
+        header = (F.col("line_no") == 0) if name == "play_log" else F.lit(False)
+        count = F.count(F.lit(1))
+        headers = F.count_if(header)
+        accepted = F.count_if(~header & F.col("reason").isNull())
+        reports.append(classify(_lines(spark, tables_dir, name)).groupBy("file_name").agg(
+            count.alias("lines"), headers.alias("headers"), accepted.alias("accepted"),
+            (count - headers - accepted).alias("rejected"))
+            .select(F.lit(name).alias("log_name"), "*"))
+    return union_subsets(*reports)
+
+
 # ------------------------------------------------------------------- plays
 
 def play_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,6 +131,11 @@ def write_play_share_counts(spark: SparkSession, tables_dir: str, output: str) -
     write_key_value(play_share_count_job(spark, tables_dir), output, "key", "count")
 
 
+def radio_skip_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Play lines that the radio and skip report can't count, with the reason."""
+    return logs.rejected(logs.classify_flag_lines(_lines(spark, tables_dir, "play_log"))).drop("value")
+
+
 def _flagged_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays whose radio and skip fields are both integers."""
     return play_log_parse(spark, tables_dir).where(
@@ -106,12 +143,23 @@ def _flagged_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def radio_skip_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three report lines per track: ones and zeros across both flags."""
-    return activity.radio_skip_report(_flagged_plays(spark, tables_dir))
+    """Three report lines per track: ones and zeros across both flags.
+
+    Lines that don't count are in ``radio_skip_rejects``.
+    """
+    lines = logs.classify_flag_lines(_lines(spark, tables_dir, "play_log"))
+    return activity.radio_skip_report(logs.accepted(lines, logs.PLAY_COLUMNS))
+
 
+def write_radio_skip_report(spark: SparkSession, tables_dir: str, output: str,
+                            rejects: str | None = None) -> None:
+    """Write ``label<TAB>value`` lines, three per track, tracks in byte order.
 
-def write_radio_skip_report(spark: SparkSession, tables_dir: str, output: str) -> None:
-    """Write ``label<TAB>value`` lines, three per track, tracks in byte order."""
+    The lines that don't count go to the folder ``rejects``, if given, with
+    file, line number and reason.
+    """
+    if rejects:
+        radio_skip_rejects(spark, tables_dir).write.mode("errorifexists").parquet(rejects)
     df = radio_skip_report_job(spark, tables_dir)
     write_key_value(df, output, "label", "value", order=["track_id", "line"])
 
@@ -121,6 +169,12 @@ def track_listener_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.track_listener_stats(play_log_parse(spark, tables_dir))
 
 
+def related_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each track, the ten tracks whose listeners overlap most with its own."""
+    found = overlap.related_items(play_log_parse(spark, tables_dir), "track_id", "user_id")
+    return found.toDF("track_id", "position", "related_track_id", "common", "similarity")
+
+
 def approx_track_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per track: plays and an estimate of distinct listeners."""
     return activity.approx_track_listeners(play_log_parse(spark, tables_dir))
@@ -211,6 +265,17 @@ SELECT key, CAST(count(*) AS BIGINT) AS count FROM (
 ) GROUP BY key
 """
 
+RADIO_SKIP_REJECTS_SQL = f"""
+WITH f AS (SELECT *, {_SPLIT} AS f FROM play_log WHERE line_no <> 0),
+r AS (
+  SELECT *, CASE WHEN len(f) < 5 THEN 'too_few_fields'
+    WHEN NOT regexp_matches({_TRIM.format(x='f[4]')}, '^[+-]?[0-9]+$') THEN 'bad_radio'
+    WHEN NOT regexp_matches({_TRIM.format(x='f[5]')}, '^[+-]?[0-9]+$') THEN 'bad_skip' END AS reason
+  FROM f
+)
+SELECT line_id, file_name, line_no, reason FROM r WHERE reason IS NOT NULL
+"""
+
 RADIO_SKIP_REPORT_SQL = f"""
 WITH p AS ({PARSED_PLAYS_SQL}),
 t AS (
@@ -232,6 +297,25 @@ SELECT track_id, CAST(count(*) AS BIGINT) AS plays,
 FROM p GROUP BY track_id
 """
 
+RELATED_TRACKS_SQL = f"""
+WITH e AS (SELECT DISTINCT track_id, user_id FROM ({PARSED_PLAYS_SQL})),
+n AS (SELECT track_id, count(*) AS n FROM e GROUP BY track_id),
+c AS (
+  SELECT a.track_id, b.track_id AS related, count(*) AS common
+  FROM e a JOIN e b ON a.user_id = b.user_id AND a.track_id <> b.track_id
+  GROUP BY a.track_id, b.track_id HAVING count(*) >= 2
+), s AS (
+  SELECT c.*, common / (x.n + y.n - common) AS similarity
+  FROM c JOIN n x ON x.track_id = c.track_id JOIN n y ON y.track_id = c.related
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY similarity DESC, related) AS position
+  FROM s
+)
+SELECT track_id, CAST(position AS INTEGER) AS position, related AS related_track_id,
+       CAST(common AS BIGINT) AS common, similarity
+FROM r WHERE position <= 10
+"""
+
 TRACK_RADIO_SKIP_STATS_SQL = f"""
 WITH p AS ({PARSED_PLAYS_SQL}),
 q AS (SELECT * FROM p WHERE radio IS NOT NULL AND skip IS NOT NULL)
@@ -309,6 +393,23 @@ SELECT user_id, CAST(count(*) AS BIGINT) AS sessions,
 FROM s GROUP BY user_id
 """
 
+CONCURRENT_SESSIONS_SQL = f"""
+WITH s AS (SELECT DISTINCT user_id, session_id, login, logout FROM ({PARSED_SESSIONS_SQL})
+           WHERE logout > login),
+t AS (
+  SELECT login AS moment FROM s
+  UNION SELECT unnest(generate_series((SELECT date_trunc('day', min(login)) FROM s)::TIMESTAMP,
+                                      (SELECT max(logout) FROM s), INTERVAL 1 DAY))
+), o AS (
+  SELECT moment, count(*) AS n FROM t JOIN s ON s.login <= moment AND s.logout > moment
+  GROUP BY moment
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY n DESC, moment) AS rn FROM o
+)
+SELECT CAST(moment AS DATE) AS day, CAST(n AS BIGINT) AS peak_sessions, moment AS peak_at
+FROM r WHERE rn = 1
+"""
+
 PARSED_RATINGS_SQL = f"""
 WITH f AS (SELECT line_id, {_SPLIT} AS f FROM rating_log),
 t AS (
@@ -366,3 +467,20 @@ RATING_REJECTS_SQL = f"""
 SELECT line_id, file_name, line_no, value, 'too_few_fields' AS reason
 FROM rating_log WHERE len({_SPLIT}) < 3
 """
+
+LOG_INGEST_REPORT_SQL = f"""
+WITH a AS (
+  SELECT 'session_log' AS log_name, file_name, false AS header,
+         line_id IN (SELECT line_id FROM ({PARSED_SESSIONS_SQL})) AS good FROM session_log
+  UNION ALL
+  SELECT 'play_log', file_name, line_no = 0,
+         line_id IN (SELECT line_id FROM ({PARSED_PLAYS_SQL})) FROM play_log
+  UNION ALL
+  SELECT 'rating_log', file_name, false,
+         line_id IN (SELECT line_id FROM ({PARSED_RATINGS_SQL})) FROM rating_log
+)
+SELECT log_name, file_name, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count_if(header) AS BIGINT) AS headers, CAST(count_if(good) AS BIGINT) AS accepted,
+       CAST(count_if(NOT header AND NOT good) AS BIGINT) AS rejected
+FROM a GROUP BY log_name, file_name
+"""

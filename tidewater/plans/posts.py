@@ -62,6 +62,24 @@ def posts_transposed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reshape.transpose(_posts(spark, tables_dir), "post_id", POST_COLUMNS)
 
 
+def page_format_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's photo and video posts and their mean interactions, side by side.
+
+    Copies of a post count once. A page with posts of one kind only keeps its
+    row, with NULLs for the other kind.
+    """
+    posts = _posts(spark, tables_dir).select("post_id", "page_id", "post_type", "interactions") \
+        .distinct()
+
+    def summary(kind: str) -> DataFrame:
+        name = kind.lower()
+        return clean.subset_by_value(posts, "post_type", kind).groupBy("page_id").agg(
+            F.count(F.lit(1)).alias(f"{name}_posts"), F.avg("interactions").alias(f"{name}_mean"))
+
+    ratio = F.try_divide("video_mean", "photo_mean").alias("video_ratio")
+    return reshape.outer_merge(summary("Photo"), summary("Video"), ["page_id"]).select("*", ratio)
+
+
 def post_likes_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exact post type: posts, posts with likes, mean likes, mean interactions.
 
@@ -134,6 +152,19 @@ POSTS_TRANSPOSED_SQL = " UNION ALL ".join(
     f"SELECT post_id, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM page_posts"
     for c in POST_COLUMNS)
 
+PAGE_FORMAT_COMPARISON_SQL = """
+WITH p AS (SELECT DISTINCT post_id, page_id, post_type, interactions FROM page_posts),
+s AS (
+  SELECT page_id,
+         CAST(nullif(count(*) FILTER (WHERE post_type = 'Photo'), 0) AS BIGINT) AS photo_posts,
+         avg(interactions) FILTER (WHERE post_type = 'Photo') AS photo_mean,
+         CAST(nullif(count(*) FILTER (WHERE post_type = 'Video'), 0) AS BIGINT) AS video_posts,
+         avg(interactions) FILTER (WHERE post_type = 'Video') AS video_mean
+  FROM p WHERE post_type IN ('Photo', 'Video') GROUP BY page_id
+)
+SELECT *, CASE WHEN photo_mean <> 0 THEN video_mean / photo_mean END AS video_ratio FROM s
+"""
+
 POST_LIKES_BY_TYPE_SQL = """
 WITH u AS (SELECT DISTINCT ON (post_id) post_id, post_type, likes, interactions FROM page_posts)
 SELECT post_type, CAST(count(*) AS BIGINT) AS posts, CAST(count(likes) AS BIGINT) AS posts_with_likes,

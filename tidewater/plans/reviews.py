@@ -33,6 +33,11 @@ def html_record_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    {"link": ("a", None, False)})
 
 
+def review_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page address and review: fetches that hold it, first and last seen, still listed."""
+    return extract.change_history(_pages(spark, tables_dir))
+
+
 def review_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product: latest pages, their reviews, rated reviews and mean star rating."""
     latest = extract.latest_good_pages(_pages(spark, tables_dir))

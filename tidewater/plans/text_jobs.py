@@ -23,6 +23,12 @@ def write_word_frequency(spark: SparkSession, tables_dir: str, output: str) -> N
     write_key_value(word_frequency_job(spark, tables_dir), output, "word", "count")
 
 
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that best characterise each file against the rest of the corpus."""
+    lines = read_table(spark, tables_dir, "text_lines", ["file_name", "value"])
+    return words.keywords(lines, "file_name")
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred most frequent words, counts within 0.05% of the token total."""
     return words.approx_top_words(_lines(spark, tables_dir), k=100, error=0.0005)
@@ -36,9 +42,9 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL: word counts with Java whitespace splitting. DuckDB's lower()
 # maps letters one to one, so the two multi-letter and context mappings of
 # full case folding (dotted capital I, final sigma) are applied explicitly.
-WORD_COUNTS_SQL = r"""
+_WORDS_SQL = r"""
 WITH toks AS (
-  SELECT unnest(CASE
+  SELECT file_name, unnest(CASE
       WHEN value = '' THEN ['']
       WHEN regexp_matches(value, '^[ \t\n\x0B\f\r]+$') THEN []::VARCHAR[]
       ELSE regexp_split_to_array(regexp_replace(value, '[ \t\n\x0B\f\r]+$', ''),
@@ -46,9 +52,27 @@ WITH toks AS (
     END) AS token
   FROM text_lines
 ), low AS (
-  SELECT lower(replace(token, 'İ', 'i' || chr(775))) AS w FROM toks
+  SELECT file_name, lower(replace(token, 'İ', 'i' || chr(775))) AS w FROM toks
+), words AS (
+  SELECT file_name, regexp_replace(w, '(\pL[\pM''.]*)σ([\pM''.]*)$', '\1ς\2') AS word FROM low
+)"""
+
+WORD_COUNTS_SQL = f"""{_WORDS_SQL}
+SELECT word, CAST(count(*) AS BIGINT) AS count FROM words GROUP BY word
+"""
+
+FILE_KEYWORDS_SQL = f"""{_WORDS_SQL},
+c AS (SELECT file_name, word, count(*) AS n FROM words WHERE word <> '' GROUP BY ALL),
+s AS (
+  SELECT *, count(*) OVER (PARTITION BY word) AS files,
+         round(n * ln((SELECT count(DISTINCT file_name) FROM text_lines)
+                      / count(*) OVER (PARTITION BY word)), 9) AS score
+  FROM c
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS position
+  FROM s WHERE score > 0
 )
-SELECT regexp_replace(w, '(\pL[\pM''.]*)σ([\pM''.]*)$', '\1ς\2') AS word,
-       CAST(count(*) AS BIGINT) AS count
-FROM low GROUP BY 1
+SELECT file_name, CAST(position AS INTEGER) AS position, word, CAST(n AS BIGINT) AS count,
+       CAST(files AS BIGINT) AS files, score
+FROM r WHERE position <= 10
 """

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.strings import (
+    INTEGER_PATTERN,
     control_trim,
     decimal_or_null,
     integer_or_null,
     split_fields,
 )
-from tidewater.functions.times import parse_local_timestamp
+from tidewater.functions.times import parse_utc_timestamp
 
 QUARANTINE_COLUMNS = ["line_id", "file_name", "line_no", "value", "reason"]
 
@@ -28,10 +29,6 @@ PLAY_COLUMNS = ["line_id", "user_id", "track_id", "shared", "radio", "skip"]
 RATING_COLUMNS = ["line_id", "user_id", "movie_id", "rating_text", "rating", "rated_at"]
 
 
-def _zone(df: DataFrame) -> str:
-    return df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
-
-
 def classify_session_lines(lines: DataFrame) -> DataFrame:
     """Session log lines: at least 8 fields, fields 5 and 7 real UTC times.
 
@@ -39,7 +36,6 @@ def classify_session_lines(lines: DataFrame) -> DataFrame:
     texts ``login_text`` and ``logout_text``, ``login``, ``logout`` and
     ``duration_ms`` (whole milliseconds, may be zero or negative).
     """
-    zone = _zone(lines)
     f = F.col("_f")
     out = lines.withColumn("_f", split_fields("value")).withColumns({
         "user_id": F.get(f, 0),
@@ -48,8 +44,8 @@ def classify_session_lines(lines: DataFrame) -> DataFrame:
         "logout_text": F.get(f, 7),
     })
     out = out.withColumns({
-        "login": parse_local_timestamp("login_text", session_zone=zone),
-        "logout": parse_local_timestamp("logout_text", session_zone=zone),
+        "login": parse_utc_timestamp("login_text"),
+        "logout": parse_utc_timestamp("logout_text"),
     })
     out = out.withColumns({
         "duration_ms": F.unix_millis("logout") - F.unix_millis("login"),
@@ -87,6 +83,20 @@ def classify_play_lines(lines: DataFrame, header_col: str | None = "line_no") ->
     return out.drop("_f")
 
 
+def classify_flag_lines(lines: DataFrame, header_col: str | None = "line_no") -> DataFrame:
+    """Play lines as ``classify_play_lines``, for jobs that need both flags.
+
+    Lines under 5 fields are rejected too, and so are those whose radio or skip
+    is not an integer.
+    """
+    plays = classify_play_lines(lines, header_col)
+    radio, skip = (control_trim(F.get(split_fields("value"), i)) for i in (3, 4))
+    return plays.withColumn(
+        "reason", F.when(F.size(split_fields("value")) < 5, "too_few_fields")
+        .when(~radio.rlike(INTEGER_PATTERN), "bad_radio")
+        .when(~skip.rlike(INTEGER_PATTERN), "bad_skip"))
+
+
 def classify_rating_lines(lines: DataFrame) -> DataFrame:
     """Rating lines: user, movie and rating text verbatim, at least 3 fields.
 
