@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -28,6 +29,8 @@ def _norm(v):
         if isinstance(v, float) and math.isnan(v):
             return None
         return float(f"{float(v):.9g}")
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if hasattr(v, "item"):
