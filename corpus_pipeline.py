@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import language, mixing, near_duplicates, packing, repeats
-from tidewater.operators.order import number_rows
 from tidewater.session import scratch_path
 from tidewater.sources.tables import table_path
 
-# The number of a row, in the order of ids. An input column of this name is replaced.
+# The number of a row, in the order of reading. An input column of this name is replaced.
 ROW = "_corpus_row"
 
 
@@ -33,21 +32,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without a letter and label the rest with their language.
 
     Where no document has a label to learn from, ``lang`` stays as it is. Adds
-    the column ROW. Rows without an id come last.
+    the column ROW, which stays as it is once the stage's result is written.
     """
     samples = language.learn_samples(docs.select("doc_id", "text", "lang").where(
         "lang is not null and text is not null"))
     whole = docs.drop(ROW).select(F.struct("*").alias("doc"))
     if samples:
-        kept = (language.identify_languages(whole, samples, "doc.text")
-                .where(F.col("lang_pred") != language.UNKNOWN)
-                .select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")))
+        whole = (language.identify_languages(whole, samples, "doc.text")
+                 .where(F.col("lang_pred") != language.UNKNOWN)
+                 .select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")))
     else:
-        kept = whole.where(F.col("doc.text").rlike(r"\p{L}"))
-    # Equal rows can change places, so the last key only spreads them over tasks.
-    return number_rows(kept, [F.col("doc.doc_id").asc_nulls_last(), F.col("doc.text"),
-                              F.xxhash64("doc"), F.monotonically_increasing_id()], ROW) \
-        .select("doc.*", ROW)
+        whole = whole.where(F.col("doc.text").rlike(r"\p{L}"))
+    return whole.select("doc.*", F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
