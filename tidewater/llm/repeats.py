@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.llm.common import count_parts
 from tidewater.llm.hashing import mix, powers
@@ -268,19 +269,23 @@ def covered_contexts(found: np.ndarray,
     return left, right
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   carried: str | None = None) -> DataFrame:
     """What is left of each document after removing repeats of earlier ones.
 
     Returns doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 and
     ``kept``, the remaining bytes. A null text is empty; nothing is removed
     from texts under LENGTH bytes. Rows with equal ids never repeat each
-    other; a null id comes after all others and stays null.
+    other; a null id comes after all others and stays null. A column named by
+    ``carried`` comes back beside them, which spares joining the texts again.
     """
+    other = [F.col(carried).alias("carried")] if carried else []
     parts = count_parts(docs, text, PART_BYTES)
     last = np.iinfo(np.int64).max
     key = F.coalesce(F.col(doc_id).cast("long"), F.lit(int(last)))
     dealt = docs.select(F.pmod(F.hash(key), F.lit(parts)).alias("part"), key.alias("doc_id"),
-                        F.col(text).cast("binary").alias("text")).repartition(parts, "part")
+                        F.col(text).cast("binary").alias("text"), *other) \
+        .repartition(parts, "part")
     message = "part int, bucket int, payload binary, size long"
 
     def list_keys(name: tuple, table: pa.Table) -> pa.Table:
@@ -367,16 +372,21 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
         columns = zip(*out) if out else [[]] * 6
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names)
+        found = pa.table([pa.array(c, t) for c, t in zip(columns, types)], names)
+        if carried:
+            found = found.append_column("carried", documents.sort_by("doc_id")["carried"])
+        return found
 
     whole = dealt.groupBy("part")
     shared = (whole.applyInArrow(list_keys, message).groupBy("bucket")
               .applyInArrow(list_shared, "part int, payload binary"))
     covered = (whole.cogroup(shared.groupBy("part")).applyInArrow(list_contexts, message)
                .groupBy("bucket").applyInArrow(compare, "part int, payload binary"))
-    return whole.cogroup(covered.groupBy("part")).applyInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
-             "kept binary")
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, "
+                                "kept_sha256 string, kept binary")
+    if carried:
+        schema = schema.add("carried", docs.schema[carried].dataType)
+    return whole.cogroup(covered.groupBy("part")).applyInArrow(cut, schema)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
