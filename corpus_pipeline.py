@@ -55,17 +55,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents left without a word go."""
-    left = repeats.remove_repeats(docs, ROW).where("n_removed > 0").select(
-        F.col("doc_id").alias(ROW),
-        F.try_validate_utf8(F.col("kept").cast("string")).alias("valid"),
-        F.make_valid_utf8(F.col("kept").cast("string")).alias("mended"))
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    left = repeats.remove_repeats(docs.select(ROW, "text", others.alias("doc")), ROW, carried="doc")
+    kept = F.col("kept").cast("string")
     # A cut inside a letter leaves half of it, which goes too.
-    text = F.coalesce("valid", F.translate("mended", "�", ""), "doc.text")
-    doc = F.col("doc").withField("text", text)
-    if "n_chars" in docs.columns:
-        doc = doc.withField("n_chars", F.char_length(text).cast("long"))
-    return (_whole(docs).join(left, ROW, "left").where(text.rlike(r"[^\x20\x09-\x0D]"))
-            .select(doc.alias("doc")).select("doc.*"))
+    text = F.coalesce(F.try_validate_utf8(kept), F.translate(F.make_valid_utf8(kept), "�", ""))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return (left.select("carried", text.alias("text"))
+            .where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+            .select(*(new.get(c, F.col("carried").getField(c)).alias(c) for c in docs.columns)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
