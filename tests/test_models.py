@@ -137,6 +137,24 @@ def test_recommendations_are_unrated_and_ranked(spark, data_root):
         assert len(group) == min(10, len(movies - rated[user]))
 
 
+@pytest.mark.parametrize("block", [4, 2048])
+def test_best_unrated_items_in_blocks(spark, block):
+    rng = np.random.default_rng(2)
+    users, items = rng.integers(-3, 4, (11, 3)), rng.integers(-3, 4, (9, 3))
+    rated = {(u, m) for u in range(11) for m in range(9) if u == 5 or (u * m) % 4 == 1}
+
+    def table(vectors, name):
+        return spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)],
+                                     f"{name} int, features array<double>")
+    found = ml.top_unrated(table(users, "_u"), table(items, "_m"),
+                           spark.createDataFrame(sorted(rated), "_u int, _m int"), 3, block)
+    expected = set()
+    for u in range(11):
+        order = sorted((-int(users[u] @ items[m]), m) for m in range(9) if (u, m) not in rated)
+        expected |= {(u, m, -s, n) for n, (s, m) in enumerate(order[:3], 1)}
+    assert {(r["_u"], r["_m"], r["score"], r["rank"]) for r in found.collect()} == expected
+
+
 def test_models_with_degenerate_training_sets(spark):
     one = spark.createDataFrame([(1, 1.0, 3, False), (2, 2.0, 3, False), (3, 1.5, 0, True)],
                                 "rid long, x double, lab long, is_test boolean")
