@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, duckdb_result
 from tidewater.plans import logs, text_jobs
 
 CASES = [
@@ -27,6 +27,9 @@ CASES = [
     (logs.play_log_rejects, logs.PLAY_REJECTS_SQL),
     (logs.related_tracks, logs.RELATED_TRACKS_SQL),
     (logs.concurrent_sessions_by_day, logs.CONCURRENT_SESSIONS_SQL),
+    (logs.shared_account_report, logs.SHARED_ACCOUNTS_SQL),
+    (logs.session_retention_by_week, logs.SESSION_RETENTION_SQL),
+    (logs.play_share_count_job_lines, logs.PLAY_SHARE_LINES_SQL),
     (logs.radio_skip_rejects, logs.RADIO_SKIP_REJECTS_SQL),
     (logs.log_ingest_report, logs.LOG_INGEST_REPORT_SQL),
     (text_jobs.file_keywords, text_jobs.FILE_KEYWORDS_SQL),
@@ -45,3 +48,12 @@ def test_rating_parse_reference_sql(spark, data_root):
     for folder in ("sf0.01", "odd"):
         tables = os.path.join(data_root, folder)
         assert_matches(logs.rating_log_parse(spark, tables), logs.PARSED_RATINGS_SQL, tables)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_word_index_matches_reference_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    found = {(r.word, r.file_name): (r["count"], r.line_nos)
+             for r in text_jobs.word_index_job(spark, tables).collect()}
+    expected = duckdb_result(text_jobs.WORD_INDEX_SQL, tables)
+    assert found == {(w, f): (n, list(at)) for w, f, n, at in expected.itertuples(index=False)}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
 from tidewater.operators import ml, order
+from tidewater.plans import clinical
 from tidewater.plans import models as mo
 
 CASES = [
@@ -109,6 +110,27 @@ def test_hepatitis_model_law(spark, data_root):
     assert abs(r["mse"] - (1 - r["accuracy_percent"] / 100)) < 1e-9
 
 
+def test_feature_choice_equals_single_models(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    found = {r.feature: r for r in mo.hepatitis_feature_choice_job(spark, tables).collect()}
+    base = clinical.HEPATITIS_FEATURES
+    assert len(found) == 19 and {f for f, r in found.items() if r.in_base} == set(base)
+    cleaned = clinical.hepatitis_cleaning_job(spark, tables).cache()
+
+    def accuracy(features):
+        right = 0
+        for fold in range(5):
+            split = cleaned.withColumn("is_test", F.col("record_id") % 5 == fold)
+            predicted = ml.gaussian_naive_bayes(split, features, "class")
+            right += predicted.where("is_test and prediction = class").count()
+        return right / cleaned.count()
+
+    assert {r.base_accuracy for r in found.values()} == {accuracy(base)}
+    assert found["sgot"].accuracy == accuracy([*base, "sgot"])
+    assert found["albumin"].accuracy == accuracy([f for f in base if f != "albumin"])
+    cleaned.unpersist()
+
+
 def test_rating_model_beats_the_mean(spark, data_root):
     out = mo.movie_rating_model(spark, os.path.join(data_root, "sf0.01"))
     pdf = out.toPandas()

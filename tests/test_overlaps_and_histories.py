@@ -60,6 +60,35 @@ def test_daily_peaks_over_midnight(spark):
                                    "a", "b").count() == 0
 
 
+def test_clashes_of_busy_owners(spark):
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.UTC)
+    rng = random.Random(4)
+    rows = []
+    for _ in range(260):
+        start = rng.choice([0, 1, rng.randrange(0, 60), rng.uniform(0, 60)])
+        length = rng.choice([0, -1, 1, 2, rng.uniform(0, 0.5), 40 * (rng.random() < 0.02)])
+        rows.append((rng.choice("aaaab") + str(rng.randrange(3)), rng.choice(["", "x", "y"]),
+                     base + dt.timedelta(hours=round(start, 6)),
+                     base + dt.timedelta(hours=round(start + length, 6))))
+    rows += rows[:9]
+    rows += [("one", "x", base, base + dt.timedelta(hours=2)), ("one", "x", base, base + dt.timedelta(hours=3)),
+             ("touch", "x", base, base + dt.timedelta(hours=1)),
+             ("touch", "y", base + dt.timedelta(hours=1), base + dt.timedelta(hours=2))]
+    odd = [(None, "x", base, base + dt.timedelta(1)), ("a0", None, base, base + dt.timedelta(9))]
+    found = concurrency.clashes(
+        spark.createDataFrame(rows + odd, "who string, kind string, a timestamp, b timestamp"),
+        "who", "kind", "a", "b").collect()
+    expected = {}
+    for who in {r[0] for r in rows}:
+        own = [r for r in rows if r[0] == who and r[2] < r[3]]
+        pairs = [[max(r[2], o[2]) for o in own if o[1] != r[1] and r[2] < o[3] and o[2] < r[3]]
+                 for r in own]
+        if any(pairs):
+            expected[who] = (len(own), sum(map(bool, pairs)), min(t for p in pairs for t in p))
+    assert len(expected) >= 5 and {
+        r.who: (r.intervals, r.clashing, r.first_clash_at.astimezone(dt.UTC)) for r in found} == expected
+
+
 CHANGES = [(1, "t", "create", "a", 10), (2, "t", "add", "b", 20), (3, "t", "delete", "b", 30),
            (4, "t", "add", "b", 40), (5, "other", "create", "z", 15), (6, "t", "add", "b", 45)]
 PUTS = [(1, "r1", "a:x", "1", 11), (2, "r1", "b:x", "2", 20), (3, "r2", "b:x", "3", 25),
@@ -92,6 +121,17 @@ def test_a_family_added_again_starts_empty(flight_log):
         (40, "b", 1, 1), (45, "a", 1, 1), (45, "b", 1, 1), (50, "a", 1, 1), (50, "b", 1, 1)}
 
 
+def test_history_gives_every_earlier_scan(flight_log):
+    puts, changes = flight_log
+    history = cells.cell_history(puts, changes, "t").cache()
+    for version in (10, 11, 20, 25, 29, 30, 35, 40, 44, 45, 50, 60):
+        until = F.col("version") <= version
+        then = cells.classify_puts(puts.where(until), changes.where(until), "t")
+        assert cells.scan_as_of(history, version).collect() == cells.scan(
+            cells.surviving_puts(then)).collect(), version
+    history.unpersist()
+
+
 def test_replayed_table_equals_the_latest_scan(spark, flight_log, database):
     puts, changes = flight_log
     cells.replay(spark, "replayed", puts, changes, "t")
@@ -138,6 +178,21 @@ def test_reviews_over_repeated_fetches(spark):
         ("u", None): (3, day[1], day[3], True), ("v", "Changed"): (1, day[2], day[2], True)}
 
 
+def test_word_index_reads_one_bucket(spark, scratch):
+    rows = [("a", 0, "The cat the\tCAT"), ("a", 2, "the end"), ("b", 1, "a dog"), ("b", 3, " "), ("a", 1, "")]
+    index = words.word_index(spark.createDataFrame(rows, "file string, line long, value string"),
+                             "file", "line")
+    found = {(r.word, r.file): (r["count"], r.line_nos) for r in index.collect()}
+    assert found == {("the", "a"): (3, [0, 2]), ("cat", "a"): (2, [0]), ("end", "a"): (1, [2]),
+                     ("a", "b"): (1, [1]), ("dog", "b"): (1, [1])}
+    words.write_word_index(index, f"{scratch}/index", buckets=8)
+    for word in ("THE", "dog", "absent"):
+        rows = words.look_up(spark, f"{scratch}/index", word, buckets=8)
+        assert {(r.word, r.file): (r["count"], r.line_nos) for r in rows.collect()} == {
+            k: v for k, v in found.items() if k[0] == word.lower()}
+        assert "PartitionFilters: [isnotnull(bucket" in rows._jdf.queryExecution().toString()
+
+
 def test_keywords_leave_out_words_of_every_file(spark):
     rows = [("a", "the Cat cat"), ("a", "the dog"), ("b", "THE dog"), ("c", "the  bird"), ("d", "the")]
     found = words.keywords(spark.createDataFrame(rows, "file string, value string"), "file")

@@ -23,6 +23,7 @@ CASES = [
     (fl.flight_cells_job, fl.FLIGHT_CELLS_JOB_SQL),
     (fl.flight_delay_by_route, fl.FLIGHT_DELAY_BY_ROUTE_SQL),
     (po.page_format_comparison, po.PAGE_FORMAT_COMPARISON_SQL),
+    (fl.cell_history_job, fl.CELL_HISTORY_SQL),
     (fl.flight_replay_job, fl.FLIGHT_REPLAY_SQL),
     (fl.cell_table_compaction_job, fl.CELL_TABLE_COMPACTION_SQL),
     (fl.cell_table_catalog, fl.CELL_TABLE_CATALOG_SQL),

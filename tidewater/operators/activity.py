@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Labels of the second and third report line of the radio and skip report.
@@ -78,6 +78,30 @@ def approx_duration_quantiles(sessions: DataFrame, quantiles=(0.5, 0.9, 0.99),
         "n").select("quantile", "n", F.col("value_ms").cast("bigint").alias("value_ms"))
 
 
+def weekly_retention(events: DataFrame, user: str, at: str) -> DataFrame:
+    """Of the users first seen in a week, how many are active in each later one.
+
+    Weeks run from Monday 00:00 UTC. One row per first_week (its Monday) and
+    weeks_later with an active user: new_users, active_users and retention,
+    their share. A user's events shrink to one row per week before users are
+    compared.
+    """
+    day = F.floor(F.unix_seconds(at) / 86_400)
+    # Day 0 is a Thursday, so the Monday of its week is day -3.
+    monday = (day - F.pmod(day + 3, F.lit(7))).cast("int")
+    weeks = events.where(F.col(user).isNotNull() & F.col(at).isNotNull()).select(
+        user, monday.alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy(user))
+    active = (weeks.withColumn("first", first)
+              .groupBy("first", ((F.col("week") - F.col("first")) / 7).cast("int").alias("weeks_later"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    # All new users are active in their first week, and no later week has more of them.
+    new = F.max("active_users").over(Window.partitionBy("first"))
+    return active.withColumn("new_users", new).select(
+        F.date_from_unix_date("first").alias("first_week"), "weeks_later", "new_users",
+        "active_users", (F.col("active_users") / F.col("new_users")).alias("retention"))
+
+
 def play_share_counts(plays: DataFrame) -> DataFrame:
     """One merged key space: +1 for the track of every play, +1 for the user of a share.
 

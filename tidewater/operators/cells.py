@@ -165,6 +165,46 @@ def scans_over_time(puts: DataFrame, changes: DataFrame, table: str) -> DataFram
           for c in ("row_keys", "cells")))
 
 
+_DAY_MS = 24 * 3600 * 1000
+
+
+def cell_history(puts: DataFrame, changes: DataFrame, table: str) -> DataFrame:
+    """What each cell held from when to when.
+
+    One row per cell and version of its valid puts: row_key, family, qualifier,
+    valid_from, valid_to and value (the greatest of the version). ``valid_to`` is
+    the version at which the cell is put again or its family deleted, NULL while
+    the value stands.
+
+    The next version is looked up within a day first and then among the first
+    versions of the cell's days, so a cell with a stream of updates is dealt over
+    many tasks.
+    """
+    cell = ["row_key", "family", "qualifier"]
+    valid = (classify_puts(puts, changes, table).where(F.col("reason").isNull())
+             .groupBy(*cell, "version", "since_version").agg(F.max("value").alias("value"))
+             .withColumn("day", F.floor(F.col("version") / _DAY_MS)))
+    days = valid.groupBy(*cell, "day").agg(F.min("version").alias("first")).select(
+        *cell, "day", F.lead("first").over(Window.partitionBy(*cell).orderBy("day")).alias("later"))
+    within = F.lead("version").over(Window.partitionBy(*cell, "day").orderBy("version"))
+    ends = family_intervals(changes).where(
+        (F.col("table_name") == table) & F.col("end_version").isNotNull()
+        & (F.col("end_version") > F.col("start_version"))).select(
+            "family", F.col("start_version").alias("since_version"), "end_version")
+    return (valid.withColumn("within", within).join(days, [*cell, "day"])
+            .join(ends, ["family", "since_version"], "left")
+            .select(*cell, F.col("version").alias("valid_from"),
+                    F.least(F.coalesce("within", "later"), "end_version").alias("valid_to"), "value"))
+
+
+def scan_as_of(history: DataFrame, version: int) -> DataFrame:
+    """What a scan found at ``version``, in scan order, from a ``cell_history``."""
+    return (history.where((F.col("valid_from") <= version)
+                          & (F.col("valid_to").isNull() | (F.col("valid_to") > version)))
+            .select("row_key", "family", "qualifier", "value", F.col("valid_from").alias("version"))
+            .orderBy("row_key", "family", "qualifier"))
+
+
 def cells_to_table(puts: DataFrame, mapping: Mapping[str, tuple[str, str]]) -> DataFrame:
     """One row per row key, one column per mapped ``(family, qualifier)``.
 

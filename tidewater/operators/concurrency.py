@@ -56,3 +56,69 @@ def daily_peaks(intervals: DataFrame, start: str, end: str) -> DataFrame:
         F.date_from_unix_date((F.col("day") / _DAY).cast("int")).alias("day"),
         F.col("peak.open").alias("peak"),
         F.timestamp_micros(-F.col("peak.earlier")).alias("peak_at"))
+
+
+_HOUR = 60 * _MINUTE
+
+
+def _counts_so_far(events: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Add what opened up to each event, opened before it and closed up to it, per ``keys``.
+
+    Counts run within one hour and start from the sums of the hours before, so
+    that an owner with very many events is dealt over many tasks.
+    """
+    hours = events.groupBy(*keys, "hour").agg(F.sum("opens").alias("_o"), F.sum("closes").alias("_c"))
+    past = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select(*keys, "hour", *(
+        F.coalesce(F.sum(c).over(past), F.lit(0)).alias(c) for c in ("_o", "_c")))
+    within = Window.partitionBy(*keys, "hour").orderBy("at")
+    until = within.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = within.rangeBetween(Window.unboundedPreceding, -1)
+    return events.withColumns({
+        "_until": F.sum("opens").over(until),
+        "_before": F.coalesce(F.sum("opens").over(before), F.lit(0)),
+        "_closed": F.sum("closes").over(until)}).join(carried, [*keys, "hour"]).withColumns({
+            f"{prefix}_opened": F.col("_o") + F.col("_until"),
+            f"{prefix}_opened_before": F.col("_o") + F.col("_before"),
+            f"{prefix}_closed": F.col("_c") + F.col("_closed"),
+        }).drop("_until", "_before", "_closed", "_o", "_c")
+
+
+def clashes(intervals: DataFrame, owner: str, kind: str, start: str, end: str) -> DataFrame:
+    """Owners with intervals of different kinds open at the same instant.
+
+    An interval is open from ``start``, inclusive, to ``end``, exclusive; empty
+    or reversed ones and those without owner or kind are left out. Returns per
+    owner with a clash: the owner, intervals (all of theirs), clashing (those
+    that clash with at least one other) and first_clash_at.
+
+    Intervals are never paired. One overlaps all that opened before its end but
+    those that closed up to its start; the same count among its own kind is taken
+    off, and what is left are clashes. A clash begins when an interval opens while
+    one of another kind is open.
+    """
+    spans = (intervals.where((F.col(start) < F.col(end)) & F.col(owner).isNotNull()
+                             & F.col(kind).isNotNull())
+             .groupBy(F.col(owner).alias("owner"), F.col(kind).alias("kind"),
+                      F.unix_micros(start).alias("opened"), F.unix_micros(end).alias("closed"))
+             .agg(F.count(F.lit(1)).alias("n")))
+    nothing = F.lit(0).cast("long")
+    events = spans.select("owner", "kind", "opened", "closed", "n", F.inline(F.array(
+        F.struct(F.col("opened").alias("at"), F.col("n").alias("opens"), nothing.alias("closes")),
+        F.struct(F.col("closed").alias("at"), nothing.alias("opens"), F.col("n").alias("closes")))))
+    events = events.withColumn("hour", _start("at", _HOUR))
+    counted = _counts_so_far(_counts_so_far(events, ["owner"], "all"), ["owner", "kind"], "own")
+
+    def others(name: str) -> Column:
+        return F.col(f"all_{name}") - F.col(f"own_{name}")
+
+    opening = F.col("opens") > 0
+    found = counted.groupBy("owner", "kind", "opened", "closed", "n").agg(
+        (F.max(F.when(~opening, others("opened_before")))
+         - F.max(F.when(opening, others("closed")))).alias("overlaps"),
+        F.max(F.when(opening, others("opened") - others("closed"))).alias("open_at_start"))
+    return found.groupBy("owner").agg(
+        F.sum("n").alias("intervals"),
+        F.coalesce(F.sum(F.when(F.col("overlaps") > 0, F.col("n"))), nothing).alias("clashing"),
+        F.timestamp_micros(F.min(F.when(F.col("open_at_start") > 0, F.col("opened"))))
+        .alias("first_clash_at")).where("clashing > 0").withColumnRenamed("owner", owner)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.strings import ascii_whitespace_tokens
@@ -38,6 +38,43 @@ def word_frequency(lines: DataFrame, col: str = "value", keep_empty: bool = True
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_index(lines: DataFrame, document: str, line_no: str, col: str = "value") -> DataFrame:
+    """Where each lower-cased word stands: word, document, count and line_nos, ascending.
+
+    Words are counted per line first, so a frequent word reaches its group once
+    for each line that holds it.
+    """
+    found = (lines.select(document, line_no, F.explode(ascii_whitespace_tokens(col)).alias("token"))
+             .where("token <> ''").groupBy(F.lower("token").alias("word"), document, line_no)
+             .agg(F.count(F.lit(1)).alias("count")))
+    return found.groupBy("word", document).agg(
+        F.sum("count").alias("count"), F.sort_array(F.collect_list(line_no)).alias("line_nos"))
+
+
+def _bucket(word: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
+
+
+def write_word_index(index: DataFrame, path: str, buckets: int = 256) -> None:
+    """Write an index in ``buckets`` folders by hash of the word; fails if ``path`` exists.
+
+    Words are in order within a folder, so that ``look_up`` reads one folder and
+    there only the row groups that may hold the word.
+    """
+    (index.withColumn("bucket", _bucket(F.col("word"), buckets))
+     .repartitionByRange("bucket", "word", F.xxhash64(*index.columns[:2]))
+     .sortWithinPartitions("bucket", "word")
+     .write.mode("errorifexists").partitionBy("bucket").parquet(path))
+
+
+def look_up(spark: SparkSession, path: str, word: str, buckets: int = 256) -> DataFrame:
+    """The index rows of one word, in any case; ``buckets`` as when the index was written."""
+    wanted = spark.range(1).select(F.lower(F.lit(word)).alias("word")).select(
+        "word", _bucket(F.col("word"), buckets).alias("bucket")).first()
+    return spark.read.parquet(path).where(
+        (F.col("bucket") == wanted["bucket"]) & (F.col("word") == wanted["word"])).drop("bucket")
+
+
 def keywords(lines: DataFrame, document: str, col: str = "value", count: int = 10) -> DataFrame:
     """The words that tell each document apart from the others.
 

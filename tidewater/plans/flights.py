@@ -93,6 +93,21 @@ def flight_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.scans_over_time(puts, changes, TABLE)
 
 
+def cell_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each flight cell held from when to when."""
+    return cells.cell_history(*_inputs(spark, tables_dir), TABLE)
+
+
+def write_cell_history(spark: SparkSession, tables_dir: str, output: str) -> None:
+    """Write the history for ``cells.scan_as_of``; fails if the folder exists.
+
+    It is sorted by the start of each value, so a scan of an early moment skips
+    the files and row groups that begin later.
+    """
+    (cell_history_job(spark, tables_dir).orderBy("valid_from")
+     .write.mode("errorifexists").parquet(output))
+
+
 def write_flight_replay(spark: SparkSession, tables_dir: str, output: str,
                         table_name: str = TABLE) -> DataFrame:
     """Replay changes and puts into the catalog table ``table_name``, in version order.
@@ -267,6 +282,16 @@ FROM d LEFT JOIN c ON c.reason IS NULL AND c.family = d.family AND c.version <=
 GROUP BY d.as_of, d.family
 """
 
+CELL_HISTORY_SQL = f"""{_PUT_STATE_SQL},
+h AS (SELECT row_key, family, qualifier, version, max(value) AS value
+      FROM c WHERE reason IS NULL GROUP BY row_key, family, qualifier, version)
+SELECT row_key, family, qualifier, version AS valid_from,
+       least(lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version),
+             (SELECT min(e.version) FROM ev e WHERE e.table_name = 'flight' AND e.family = h.family
+                AND NOT e.exists AND e.version > h.version)) AS valid_to, value
+FROM h
+"""
+
 CELL_TABLE_COMPACTION_SQL = f"""{_LATEST_SQL},
 b AS (SELECT family, count(*) AS n FROM c WHERE reason IS NULL GROUP BY family),
 a AS (SELECT family, count(*) AS n FROM l WHERE rn = 1 GROUP BY family)

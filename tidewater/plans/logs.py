@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import activity, concurrency, overlap
+from tidewater.functions.strings import split_fields
+from tidewater.operators import activity, concurrency, order, overlap
 from tidewater.operators.reshape import union_subsets
 from tidewater.sources import logs
 from tidewater.sources.sinks import write_key_value
@@ -84,6 +85,24 @@ def concurrent_sessions_by_day(spark: SparkSession, tables_dir: str) -> DataFram
         "peak", "peak_sessions").select("day", "peak_sessions", "peak_at")
 
 
+def shared_account_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users with sessions open at the same time from different addresses.
+
+    Repeats of a session from the same address count once. An empty address is
+    an address like any other.
+    """
+    address = F.get(split_fields("value"), 2)
+    sessions = _valid_sessions(spark, tables_dir).select(
+        "user_id", "session_id", address.alias("client_ip"), "login", "logout").distinct()
+    return concurrency.clashes(sessions, "user_id", "client_ip", "login", "logout").toDF(
+        "user_id", "sessions", "clashing_sessions", "first_clash_at")
+
+
+def session_retention_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users first seen in a week, how many log in again in each later week."""
+    return activity.weekly_retention(session_log_parse(spark, tables_dir), "user_id", "login")
+
+
 def log_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file: lines, headers skipped, lines accepted and rejected."""
     kinds = {"session_log": logs.classify_session_lines,
@@ -126,6 +145,12 @@ def play_share_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.play_share_counts(play_log_parse(spark, tables_dir))
 
 
+def play_share_count_job_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines that ``write_play_share_counts`` writes, with their place from 1."""
+    numbered = order.number_rows(play_share_count_job(spark, tables_dir), [F.col("key")])
+    return numbered.select("position", F.concat_ws("\t", "key", "count").alias("line"))
+
+
 def write_play_share_counts(spark: SparkSession, tables_dir: str, output: str) -> None:
     """Write ``key<TAB>count`` lines in key byte order; fails if the folder exists."""
     write_key_value(play_share_count_job(spark, tables_dir), output, "key", "count")
@@ -265,6 +290,11 @@ SELECT key, CAST(count(*) AS BIGINT) AS count FROM (
 ) GROUP BY key
 """
 
+PLAY_SHARE_LINES_SQL = f"""
+SELECT row_number() OVER (ORDER BY encode(key)) AS position, key || chr(9) || count AS line
+FROM ({PLAY_SHARE_COUNTS_SQL})
+"""
+
 RADIO_SKIP_REJECTS_SQL = f"""
 WITH f AS (SELECT *, {_SPLIT} AS f FROM play_log WHERE line_no <> 0),
 r AS (
@@ -410,6 +440,33 @@ SELECT CAST(moment AS DATE) AS day, CAST(n AS BIGINT) AS peak_sessions, moment A
 FROM r WHERE rn = 1
 """
 
+SHARED_ACCOUNTS_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT p.user_id, p.session_id, {_SPLIT}[3] AS client_ip, p.login, p.logout
+  FROM ({PARSED_SESSIONS_SQL}) p JOIN session_log USING (line_id) WHERE p.logout > p.login
+), n AS (SELECT *, row_number() OVER () AS id FROM s),
+c AS (
+  SELECT a.user_id, a.id, min(greatest(a.login, b.login)) AS clash_at
+  FROM n a JOIN n b ON a.user_id = b.user_id AND a.client_ip <> b.client_ip
+    AND a.login < b.logout AND b.login < a.logout
+  GROUP BY a.user_id, a.id
+)
+SELECT n.user_id, CAST(count(*) AS BIGINT) AS sessions, CAST(count(c.id) AS BIGINT) AS clashing_sessions,
+       min(c.clash_at) AS first_clash_at
+FROM n LEFT JOIN c ON c.id = n.id GROUP BY n.user_id HAVING count(c.id) > 0
+"""
+
+SESSION_RETENTION_SQL = f"""
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', login) AS DATE) AS week
+           FROM ({PARSED_SESSIONS_SQL})),
+f AS (SELECT *, min(week) OVER (PARTITION BY user_id) AS first_week FROM w),
+n AS (SELECT first_week, count(DISTINCT user_id) AS n FROM f GROUP BY first_week)
+SELECT f.first_week, CAST((week - f.first_week) // 7 AS INTEGER) AS weeks_later,
+       CAST(any_value(n.n) AS BIGINT) AS new_users, CAST(count(*) AS BIGINT) AS active_users,
+       count(*) / any_value(n.n) AS retention
+FROM f JOIN n ON n.first_week = f.first_week GROUP BY f.first_week, week
+"""
+
 PARSED_RATINGS_SQL = f"""
 WITH f AS (SELECT line_id, {_SPLIT} AS f FROM rating_log),
 t AS (

@@ -29,6 +29,12 @@ def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.keywords(lines, "file_name")
 
 
+def word_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In which files and lines of the corpus each word stands."""
+    lines = read_table(spark, tables_dir, "text_lines", ["file_name", "line_no", "value"])
+    return words.word_index(lines, "file_name", "line_no")
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred most frequent words, counts within 0.05% of the token total."""
     return words.approx_top_words(_lines(spark, tables_dir), k=100, error=0.0005)
@@ -44,7 +50,7 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 # full case folding (dotted capital I, final sigma) are applied explicitly.
 _WORDS_SQL = r"""
 WITH toks AS (
-  SELECT file_name, unnest(CASE
+  SELECT file_name, line_no, unnest(CASE
       WHEN value = '' THEN ['']
       WHEN regexp_matches(value, '^[ \t\n\x0B\f\r]+$') THEN []::VARCHAR[]
       ELSE regexp_split_to_array(regexp_replace(value, '[ \t\n\x0B\f\r]+$', ''),
@@ -52,15 +58,21 @@ WITH toks AS (
     END) AS token
   FROM text_lines
 ), low AS (
-  SELECT file_name, lower(replace(token, 'İ', 'i' || chr(775))) AS w FROM toks
+  SELECT file_name, line_no, lower(replace(token, 'İ', 'i' || chr(775))) AS w FROM toks
 ), words AS (
-  SELECT file_name, regexp_replace(w, '(\pL[\pM''.]*)σ([\pM''.]*)$', '\1ς\2') AS word FROM low
+  SELECT file_name, line_no, regexp_replace(w, '(\pL[\pM''.]*)σ([\pM''.]*)$', '\1ς\2') AS word FROM low
 )"""
 
 WORD_COUNTS_SQL = f"""{_WORDS_SQL}
 SELECT word, CAST(count(*) AS BIGINT) AS count FROM words GROUP BY word
 """
 
+WORD_INDEX_SQL = f"""{_WORDS_SQL}
+SELECT word, file_name, CAST(count(*) AS BIGINT) AS count,
+       list_sort(list_distinct(list(line_no))) AS line_nos
+FROM words WHERE word <> '' GROUP BY word, file_name
+"""
+
 FILE_KEYWORDS_SQL = f"""{_WORDS_SQL},
 c AS (SELECT file_name, word, count(*) AS n FROM words WHERE word <> '' GROUP BY ALL),
 s AS (
