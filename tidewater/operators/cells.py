@@ -85,16 +85,23 @@ def classify_puts(puts: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     when the family (case-sensitive) does not exist in ``table`` at the
     put's version. ``removed`` marks valid puts whose family is deleted
     later, and ``since_version`` tells since when the family of a valid put
-    existed. Puts are joined to the interval table by family and version
-    range; each put matches at most one run.
+    existed, and ``end_version`` when it is deleted. Puts are joined to the
+    interval table by family and version range; each put matches at most one run.
+
+    A table has few families, so each one's puts are dealt over as many parts as
+    the session has shuffle partitions, and the intervals repeated for each part.
     """
     fam, qual = split_column(F.col("column_name"))
-    p = puts.withColumns({"family": fam, "qualifier": qual})
+    parts = int(puts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("row_key", "version"), F.lit(parts)).cast("int")
+    p = puts.withColumns({"family": fam, "qualifier": qual, "_part": part})
     malformed = (F.col("family").isNull() | (F.col("family") == "")
                  | F.col("qualifier").isNull() | (F.col("qualifier") == ""))
     runs = (family_intervals(changes).where(F.col("table_name") == table)
-            .select(F.col("family").alias("_fam"), "start_version", "end_version"))
-    cond = ((p["family"] == runs["_fam"]) & (p["version"] >= runs["start_version"])
+            .select(F.col("family").alias("_fam"), "start_version", "end_version",
+                    F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_run_part")))
+    cond = ((p["family"] == runs["_fam"]) & (p["_part"] == runs["_run_part"])
+            & (p["version"] >= runs["start_version"])
             & (runs["end_version"].isNull() | (p["version"] < runs["end_version"])))
     joined = p.join(runs, cond, "left")
     matched = F.col("_fam").isNotNull()
@@ -102,7 +109,8 @@ def classify_puts(puts: DataFrame, changes: DataFrame, table: str) -> DataFrame:
         *puts.columns, "family", "qualifier",
         F.when(malformed, F.lit(MALFORMED)).when(~matched, F.lit(ABSENT)).alias("reason"),
         (matched & F.col("end_version").isNotNull()).alias("removed"),
-        F.when(~malformed, F.col("start_version")).alias("since_version"))
+        F.when(~malformed, F.col("start_version")).alias("since_version"),
+        F.when(~malformed, F.col("end_version")).alias("end_version"))
 
 
 def surviving_puts(classified: DataFrame) -> DataFrame:
@@ -182,17 +190,12 @@ def cell_history(puts: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     """
     cell = ["row_key", "family", "qualifier"]
     valid = (classify_puts(puts, changes, table).where(F.col("reason").isNull())
-             .groupBy(*cell, "version", "since_version").agg(F.max("value").alias("value"))
+             .groupBy(*cell, "version", "end_version").agg(F.max("value").alias("value"))
              .withColumn("day", F.floor(F.col("version") / _DAY_MS)))
     days = valid.groupBy(*cell, "day").agg(F.min("version").alias("first")).select(
         *cell, "day", F.lead("first").over(Window.partitionBy(*cell).orderBy("day")).alias("later"))
     within = F.lead("version").over(Window.partitionBy(*cell, "day").orderBy("version"))
-    ends = family_intervals(changes).where(
-        (F.col("table_name") == table) & F.col("end_version").isNotNull()
-        & (F.col("end_version") > F.col("start_version"))).select(
-            "family", F.col("start_version").alias("since_version"), "end_version")
     return (valid.withColumn("within", within).join(days, [*cell, "day"])
-            .join(ends, ["family", "since_version"], "left")
             .select(*cell, F.col("version").alias("valid_from"),
                     F.least(F.coalesce("within", "later"), "end_version").alias("valid_to"), "value"))
 
