@@ -244,3 +244,10 @@ def test_times_do_not_depend_on_the_session_zone(spark):
 def test_scaling_skips_nan(spark):
     rows = spark.createDataFrame([(1.0,), (float("nan"),), (3.0,), (None,)], "x double")
     assert [r.x for r in clean.min_max_scale(rows, "x").collect()] == [0.0, None, 1.0, None]
+
+
+def test_tasks_grow_with_the_pairs_that_they_count(spark):
+    rows = spark.createDataFrame([(i, f"u{u}") for u in range(5) for i in range(u, u + 20)],
+                                 "id long, member string")
+    pairs = overlap._pairs(rows, 1024, 10)
+    assert pairs.count() == 950 and pairs.rdd.getNumPartitions() >= 95
