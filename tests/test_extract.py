@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidewater.functions import html as H
@@ -79,3 +80,12 @@ def test_stored_pages(spark, data_root):
     assert all(r["pages"] >= 1 and r["rated"] <= r["reviews"] for r in summary)
     links = reviews.html_record_extraction(spark, tables)
     assert links.where(F.col("record_no") == 1).count() > 0
+
+
+def test_records_leave_a_task_in_small_batches():
+    # Made-up pages, each with a review of 300,000 characters.
+    pages = pa.record_batch({"page_id": list(range(12)), "html": [REVIEW.replace("fast", "x" * 300_000)] * 12})
+    run = extract._extractor("html", ["page_id"], extract.REVIEW_CONTAINER, extract.REVIEW_FIELDS, "no")
+    found = list(run(iter([pages])))
+    assert len(found) == 3
+    assert [i for b in found for i in b["page_id"].to_pylist()] == list(range(12))
