@@ -6,6 +6,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,3 +185,13 @@ def test_models_with_degenerate_training_sets(spark):
     none = one.withColumn("is_test", F.lit(True))
     assert ml.gaussian_naive_bayes(none, ["x"], "lab").where("prediction is not null").count() == 0
     assert ml.knn_classify(none, ["x"], "lab", "rid").where("prediction is not null").count() == 0
+
+
+def test_a_block_gives_each_user_only_the_best_items():
+    users = {"_u": list(range(300)), "_m": [None] * 300, "features": [[1.0]] * 300}
+    items = {"_u": [None] * 3000, "_m": list(range(3000)), "features": [[1.0]] * 3000}
+    rated = {"_u": [7], "_m": [1], "features": [None]}
+    rows = pa.table({c: pa.array(users[c] + items[c] + rated[c], kind) for c, kind in
+                     (("_u", pa.int32()), ("_m", pa.int32()), ("features", pa.list_(pa.float64())))})
+    found = ml._best_of_block(3)(rows).to_pandas().groupby("_u")["_m"].apply(list)
+    assert found.to_dict() == {u: [0, 2, 3] if u == 7 else [0, 1, 2] for u in range(300)}
