@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -372,6 +374,18 @@ def test_a_large_group_just_under_the_threshold(spark, monkeypatch):
     assert 5 < len({*group}) < 250
 
 
+@pytest.mark.parametrize("step", [near_duplicates._sign, near_duplicates._list_sets])
+def test_shingling_a_batch_takes_little_memory(step):
+    texts = [" ".join(f"w{i * j % 9973}" for j in range(200)).encode() for i in range(1, 4001)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in step(iter([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 24 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_common_shingles_of_all_pairs():
     rng = np.random.default_rng(3)
     sets = [np.sort(rng.choice(400, rng.integers(1, 150), replace=False)) for _ in range(120)]

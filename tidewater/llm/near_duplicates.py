@@ -45,6 +45,8 @@ FIRST_PARTNERS = 4
 MOST_SENT_IDS = 1_000_000
 # Documents of one band that are compared with each other, or with as many more, in one group.
 BLOCK = 1024
+# Bytes of text that are cut into shingles at once. Each takes some 60 bytes of memory meanwhile.
+SLICE = 1 << 18
 # A shingle that at most this many documents of a group hold is counted pair by pair.
 RARE = 32
 _LOW_BITS = 0x5555555555555555
@@ -93,7 +95,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     factors = mix(np.arange(1, HASHES + 3, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) \
         | np.uint64(1)
     for batch in batches:
-        for part in slices(batch, "text", 1 << 20):
+        for part in slices(batch, "text", SLICE):
             texts = [x or b"" for x in part["text"].to_pylist()]
             hashes, count = shingle_sets(texts)
             full = np.flatnonzero(count)
@@ -121,7 +123,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, "text", 1 << 20):
+        for part in slices(batch, "text", SLICE):
             hashes, count = shingle_sets([x or b"" for x in part["text"].to_pylist()])
             sets = pa.ListArray.from_arrays(np.cumsum([0, *count]).astype(np.int32),
                                             hashes.view(np.int64))
