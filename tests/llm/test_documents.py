@@ -25,6 +25,7 @@ from tidewater.llm import (
     repeats,
     sharding,
     token_store,
+    tokens,
 )
 from tidewater.session import scratch_path
 
@@ -412,3 +413,17 @@ def test_every_stage_takes_tables_with_clashing_columns(spark, count):
                                                     "start", *clashing]
         assert all(r[5:5 + len(clashing)] == tuple(range(len(clashing))) for r in docs.collect())
     assert corpus_pipeline.pack_windows(spark, docs, "").select("doc_id").distinct().count() == count
+
+
+@pytest.mark.skipif(not os.path.exists("/proc/self/smaps_rollup"), reason="reads Linux's own count")
+def test_token_coder_gives_freed_memory_back():
+    def held() -> float:
+        with open("/proc/self/smaps_rollup") as f:
+            return next(int(x.split()[1]) for x in f if x.startswith("Pss_Anon:")) / 1024
+
+    coder = tokens.WordCoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(3)
+    texts = pa.array([_words(rng, 1000) for _ in range(1500)])
+    before = held()
+    coder.encode(texts)
+    assert held() - before < 60

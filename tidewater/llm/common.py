@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -52,6 +53,17 @@ def spread_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
 
 
+def return_freed_memory() -> None:
+    """Give memory that Arrow and the C library hold on to after use back to the system.
+
+    A Python worker lives on between tasks, and an executor's workers share its memory.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def per_worker(key: object, make: Callable[[], object]) -> object:
     """Make something once per Python worker and keep it between tasks.
 
@@ -66,7 +78,7 @@ def per_worker(key: object, make: Callable[[], object]) -> object:
     if key not in kept:
         for old in [k for k, (_, used) in kept.items() if used != stage]:
             del kept[old]
-        pa.default_memory_pool().release_unused()
+        return_freed_memory()
         kept[key] = make(), stage
     value, _ = kept[key]
     kept[key] = value, stage

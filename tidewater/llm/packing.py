@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.common import slices
-from tidewater.llm.tokens import word_coder
+from tidewater.llm.tokens import SLICE_BYTES, word_coder
 from tidewater.sources.tables import table_path
 
 WINDOW = 1024
@@ -127,7 +127,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, window: int
         end = np.array([end_id], "<u4")
         windows = Windows(window, TaskContext.get().partitionId() << 36)
         for batch in batches:
-            for part in slices(batch, "text", 8 << 20):
+            for part in slices(batch, "text", SLICE_BYTES):
                 for key, ids in zip(part["doc_id"].to_pylist(), coder.encode(part["text"])):
                     ids = np.concatenate([ids.astype("<u4"), end])
                     for at in range(0, len(ids), window):

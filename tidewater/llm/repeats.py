@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.llm.common import count_parts
+from tidewater.llm.common import count_parts, return_freed_memory
 from tidewater.llm.hashing import mix, powers
 from tidewater.sources.tables import table_path
 
@@ -110,6 +110,7 @@ def find_anchors(text: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
 
 def _documents(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids (in order), the bytes of all texts, and where each text begins."""
+    return_freed_memory()
     table = table.sort_by("doc_id").combine_chunks()
     texts = [x.as_py() or b"" for x in table["text"]]
     bounds = np.cumsum([0, *map(len, texts)])
@@ -122,6 +123,7 @@ def _by_bucket(part: int, keys: np.ndarray, rows: np.ndarray, buckets: int) -> p
     Anchors have small hashes, so only a key's lower half is spread evenly;
     its last bit may be a mark.
     """
+    return_freed_memory()
     bucket = ((keys & np.uint64(0xFFFFFFFE)) * np.uint64(buckets)) >> np.uint64(32)
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import count_parts, slices
-from tidewater.llm.tokens import word_coder
+from tidewater.llm.tokens import SLICE_BYTES, word_coder
 from tidewater.session import scratch_path
 from tidewater.sources.tables import table_path
 
@@ -153,7 +153,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         filesystem.create_dir(folder, recursive=True)
         with filesystem.open_output_stream(own) as out:
             for batch in batches:
-                for part in slices(batch, "text", 8 << 20):
+                for part in slices(batch, "text", SLICE_BYTES):
                     for ids in coder.encode(part["text"]):
                         out.write(ids.tobytes() + end.tobytes())
                         lengths.append(len(ids) + 1)

@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidewater.llm.common import per_worker, spread_ranges
+from tidewater.llm.common import per_worker, return_freed_memory, spread_ranges
 
 # Words that a Python worker remembers, as bytes of text and ids together.
 REMEMBERED_BYTES = 32 << 20
+# Text to encode in one call: memory grows with it, and so does what a call saves on repeated words.
+SLICE_BYTES = 4 << 20
 _LONGEST_REMEMBERED = 40
 _WHITE = r"\s\x0b\x1c-\x1f\x{85}\p{Z}"
 # White space followed by a space: such a space does not start a word of its own.
@@ -102,15 +104,17 @@ class WordCoder:
 
     def _encode(self, pieces: pa.Array) -> Coded:
         """Ids of pieces, remembered from earlier calls or new."""
-        place = pc.index_in(pieces, self.known)
-        new = pieces.filter(place.is_null())
         known, starts, lengths = self.known_ids
+        # Looked up from the remembered side, so that the hash table holds only these pieces.
+        place = pc.index_in(self.known, pieces)
+        at = np.full(len(pieces), -1, np.int64)
+        at[place.drop_null().to_numpy()] = np.flatnonzero(
+            place.is_valid().to_numpy(zero_copy_only=False))
+        missing = at < 0
+        new = pieces.filter(pa.array(missing))
         if not len(new):
-            at = place.to_numpy()
             return known, starts[at], lengths[at]
         fresh, begin, count = self._encode_new(new)
-        at = place.fill_null(0).to_numpy().astype(np.int64)
-        missing = place.is_null().to_numpy(zero_copy_only=False)
         at[missing] = len(starts) + np.arange(len(new))
         starts, lengths = np.append(starts, begin + len(known)), np.append(lengths, count)
         pool = np.append(known, fresh)
@@ -126,6 +130,11 @@ class WordCoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text; a null text has none."""
+        out = self._encode_texts(texts)
+        return_freed_memory()
+        return out
+
+    def _encode_texts(self, texts: pa.Array) -> list[np.ndarray]:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         out: list[np.ndarray] = [np.zeros(0, self.dtype)] * len(texts)
         whole = np.full(len(texts), not self.by_word)
