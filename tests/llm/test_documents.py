@@ -189,6 +189,14 @@ def test_languages_of_unseen_text(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_a_filter_on_the_language_does_not_identify_texts_again(spark):
+    docs = spark.createDataFrame([(0, "abc abc"), (1, "123")], "doc_id long, text string")
+    found = language.identify_languages(docs, {"aa": "abc " * 20}).where("lang_pred <> 'und'")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert [(r.doc_id, r.lang_pred) for r in found.collect()] == [(0, "aa")]
+
+
 def test_languages_with_many_letters():
     rng = random.Random(3)
     first = {"aa": 0x61, "ko": 0xAC00, "zh": 0x4E00}

@@ -187,7 +187,9 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], text: str = "te
 
     if not samples:
         return kept.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    found = F.arrow_udf(predict, "lang_pred string, score double")(F.col(text))
+    # Spark repeats a deterministic function for a filter on its result; this one is dear.
+    once = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
+    found = once(F.col(text))
     return kept.withColumn("_found", found).select(
         *kept.columns, "_found.lang_pred", "_found.score")
 
