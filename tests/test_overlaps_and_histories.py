@@ -60,6 +60,17 @@ def test_daily_peaks_over_midnight(spark):
                                    "a", "b").count() == 0
 
 
+def _clashes_by_pairs(rows):
+    expected = {}
+    for who in {r[0] for r in rows}:
+        own = [r for r in rows if r[0] == who and r[2] < r[3]]
+        pairs = [[max(r[2], o[2]) for o in own if o[1] != r[1] and r[2] < o[3] and o[2] < r[3]]
+                 for r in own]
+        if any(pairs):
+            expected[who] = (len(own), sum(map(bool, pairs)), min(t for p in pairs for t in p))
+    return expected
+
+
 def test_clashes_of_busy_owners(spark):
     base = dt.datetime(2026, 3, 1, tzinfo=dt.UTC)
     rng = random.Random(4)
@@ -78,17 +89,31 @@ def test_clashes_of_busy_owners(spark):
     found = concurrency.clashes(
         spark.createDataFrame(rows + odd, "who string, kind string, a timestamp, b timestamp"),
         "who", "kind", "a", "b").collect()
-    expected = {}
-    for who in {r[0] for r in rows}:
-        own = [r for r in rows if r[0] == who and r[2] < r[3]]
-        pairs = [[max(r[2], o[2]) for o in own if o[1] != r[1] and r[2] < o[3] and o[2] < r[3]]
-                 for r in own]
-        if any(pairs):
-            expected[who] = (len(own), sum(map(bool, pairs)), min(t for p in pairs for t in p))
+    expected = _clashes_by_pairs(rows)
     assert len(expected) >= 5 and {
         r.who: (r.intervals, r.clashing, r.first_clash_at.astimezone(dt.UTC)) for r in found} == expected
 
 
+def test_clashes_reach_over_hours_and_repeats_count_once(spark):
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.UTC)
+    rng = random.Random(6)
+    rows = []
+    for i in range(900):
+        start = base + dt.timedelta(minutes=20 * rng.randrange(90))
+        length = rng.choice([10, 20, 50, 90, 400 * (rng.random() < 0.2)])
+        rows.append((f"u{rng.randrange(90)}", rng.choice("xxxyz"), start,
+                     start + dt.timedelta(minutes=length), i % 7))
+    repeated = rows + rows[::3]
+    expected = _clashes_by_pairs(set(rows))
+    assert 30 < len(expected) < 90 and any(n > m for n, m, _ in expected.values())
+    for distinct, expected in ((True, expected), (False, _clashes_by_pairs(repeated))):
+        found = concurrency.clashes(
+            spark.createDataFrame(repeated, "who string, kind string, a timestamp, b timestamp, id int"),
+            "who", "kind", "a", "b", distinct=distinct).collect()
+        assert {r.who: (r.intervals, r.clashing, r.first_clash_at.astimezone(dt.UTC))
+                for r in found} == expected
+
+
 CHANGES = [(1, "t", "create", "a", 10), (2, "t", "add", "b", 20), (3, "t", "delete", "b", 30),
            (4, "t", "add", "b", 40), (5, "other", "create", "z", 15), (6, "t", "add", "b", 45)]
 PUTS = [(1, "r1", "a:x", "1", 11), (2, "r1", "b:x", "2", 20), (3, "r2", "b:x", "3", 25),

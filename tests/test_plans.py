@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
@@ -72,3 +73,12 @@ def test_knn_limits_each_training_point_before_the_shuffle(spark, tables):
     p = plan(models.heart_knn_predictions(spark, tables))
     assert "WindowGroupLimit" in p
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def shuffles(df) -> int:
+    return len(re.findall(r"- Exchange \(", plan(df)))
+
+
+def test_shared_accounts_deal_sessions_once(spark, tables):
+    # The sessions, read for the sums per hour and for the result; then hours there and back, and users.
+    assert shuffles(logs.shared_account_report(spark, tables)) <= 5

shared_account_report: deal sessions once instead of counting their events

Symptom: Finding users with overlapping sessions shuffled twenty times as much as it read, and most of its time went into sorting and joining those copies.
Evidence: On 0.02 GB of session log the plan had 19 exchanges and wrote 401 MB and read 478 MB of shuffle. Each session became an opening and a closing event, and both were dealt anew for the counts per user, per address and per session.
Fix: Deal sessions once, by user and hour of login, and keep one row for each. Running maxima tell whether another address is still open or opens before the end; hours exchange only one row each, so a very busy user is still spread over many tasks. Repeated lines are removed after that same shuffle.
Effect: at 1 GB of input CPU 799 -> 518 s, shuffle 4.10 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 604 -> 395 MB; at 6 GB of input CPU 3710 -> 1987 s, shuffle 25.42 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 50 -> 47 s, peak JVM execution memory of a task 671 -> 739 MB; with hot keys, at 1 GB of input CPU 830 -> 491 s, shuffle 4.10 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 604 -> 395 MB.

@@ -11,8 +11,9 @@ _MINUTE = 60 * 1_000_000
 _DAY = 24 * 60 * _MINUTE
 
 
-def _start(at: str, unit: int) -> Column:
-    return F.col(at) - F.pmod(F.col(at), F.lit(unit))
+def _start(at: Column | str, unit: int) -> Column:
+    at = F.col(at) if isinstance(at, str) else at
+    return at - F.pmod(at, F.lit(unit))
 
 
 def daily_peaks(intervals: DataFrame, start: str, end: str) -> DataFrame:
@@ -61,64 +62,80 @@ def daily_peaks(intervals: DataFrame, start: str, end: str) -> DataFrame:
 _HOUR = 60 * _MINUTE
 
 
-def _counts_so_far(events: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Add what opened up to each event, opened before it and closed up to it, per ``keys``.
+# What a row stands for: its closing and its opening, each as a value with its kind, and the best
+# value of any other kind. Openings are negated, so that the next one is the largest.
+_SIDES = ["closing", "closing_rest", "opening", "opening_rest"]
 
-    Counts run within one hour and start from the sums of the hours before, so
-    that an owner with very many events is dealt over many tasks.
+
+def _best_before(rows: DataFrame, keys: list[str], order: list[Column], side: str) -> DataFrame:
+    """Add the largest value before each row with its kind, and the largest of any other kind.
+
+    Where the value of a row meets the largest so far and is of another kind, the
+    lesser of the two is left behind. The largest one left behind is the best that
+    all kinds but the leading one reach.
     """
-    hours = events.groupBy(*keys, "hour").agg(F.sum("opens").alias("_o"), F.sum("closes").alias("_c"))
-    past = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = hours.select(*keys, "hour", *(
-        F.coalesce(F.sum(c).over(past), F.lit(0)).alias(c) for c in ("_o", "_c")))
-    within = Window.partitionBy(*keys, "hour").orderBy("at")
-    until = within.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    before = within.rangeBetween(Window.unboundedPreceding, -1)
-    return events.withColumns({
-        "_until": F.sum("opens").over(until),
-        "_before": F.coalesce(F.sum("opens").over(before), F.lit(0)),
-        "_closed": F.sum("closes").over(until)}).join(carried, [*keys, "hour"]).withColumns({
-            f"{prefix}_opened": F.col("_o") + F.col("_until"),
-            f"{prefix}_opened_before": F.col("_o") + F.col("_before"),
-            f"{prefix}_closed": F.col("_c") + F.col("_closed"),
-        }).drop("_until", "_before", "_closed", "_o", "_c")
-
-
-def clashes(intervals: DataFrame, owner: str, kind: str, start: str, end: str) -> DataFrame:
+    past = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    own, leader, rest = F.col(side), F.col(f"{side}_before"), f"{side}_rest"
+    lesser = F.when(leader["kind"] != own["kind"], F.least(leader["value"], own["value"]))
+    return (rows.withColumn(f"{side}_before", F.max(side).over(past))
+            .withColumn(rest, F.greatest(rest, lesser))
+            .withColumn(f"{rest}_before", F.max(rest).over(past)))
+
+
+def clashes(intervals: DataFrame, owner: str, kind: str, start: str, end: str,
+            distinct: bool = False) -> DataFrame:
     """Owners with intervals of different kinds open at the same instant.
 
     An interval is open from ``start``, inclusive, to ``end``, exclusive; empty
-    or reversed ones and those without owner or kind are left out. Returns per
+    or reversed ones and those without owner or kind are left out. With
+    ``distinct``, rows that are equal in every column count once. Returns per
     owner with a clash: the owner, intervals (all of theirs), clashing (those
     that clash with at least one other) and first_clash_at.
 
-    Intervals are never paired. One overlaps all that opened before its end but
-    those that closed up to its start; the same count among its own kind is taken
-    off, and what is left are clashes. A clash begins when an interval opens while
-    one of another kind is open.
+    Intervals are never paired. One clashes if an interval of another kind that
+    opened before it closes after its start, or if the next one of another kind
+    opens before its end. Intervals are dealt once, by owner and hour of opening,
+    so that an owner with very many is spread over many tasks. Each hour learns of
+    the others only the last closing before it and the next opening after it.
     """
     spans = (intervals.where((F.col(start) < F.col(end)) & F.col(owner).isNotNull()
                              & F.col(kind).isNotNull())
-             .groupBy(F.col(owner).alias("owner"), F.col(kind).alias("kind"),
-                      F.unix_micros(start).alias("opened"), F.unix_micros(end).alias("closed"))
-             .agg(F.count(F.lit(1)).alias("n")))
-    nothing = F.lit(0).cast("long")
-    events = spans.select("owner", "kind", "opened", "closed", "n", F.inline(F.array(
-        F.struct(F.col("opened").alias("at"), F.col("n").alias("opens"), nothing.alias("closes")),
-        F.struct(F.col("closed").alias("at"), nothing.alias("opens"), F.col("n").alias("closes")))))
-    events = events.withColumn("hour", _start("at", _HOUR))
-    counted = _counts_so_far(_counts_so_far(events, ["owner"], "all"), ["owner", "kind"], "own")
-
-    def others(name: str) -> Column:
-        return F.col(f"all_{name}") - F.col(f"own_{name}")
-
-    opening = F.col("opens") > 0
-    found = counted.groupBy("owner", "kind", "opened", "closed", "n").agg(
-        (F.max(F.when(~opening, others("opened_before")))
-         - F.max(F.when(opening, others("closed")))).alias("overlaps"),
-        F.max(F.when(opening, others("opened") - others("closed"))).alias("open_at_start"))
+             .withColumn("_hour", _start(F.unix_micros(start), _HOUR)).repartition(owner, "_hour"))
+    if distinct:
+        spans = spans.distinct()
+    spans = spans.select(F.col(owner).alias("owner"), F.col("_hour").alias("hour"),
+                         F.col(kind).alias("kind"), F.unix_micros(start).alias("opened"),
+                         F.unix_micros(end).alias("closed"))
+    by_opening = Window.partitionBy("owner", "hour").orderBy("opened", "kind")
+    within = spans.withColumns({
+        "closing": F.struct(F.col("closed").alias("value"), "kind"), "closing_rest": F.lit(None).cast("long"),
+        "opening": F.struct((-F.col("opened")).alias("value"), "kind"),
+        # Set where the kind changes, so the next one set is the next opening of another kind.
+        "opening_rest": F.when(F.lag("kind").over(by_opening) != F.col("kind"), -F.col("opened"))})
+    within = _best_before(within, ["owner", "hour"], [F.asc("opened"), F.asc("kind")], "closing").withColumn(
+        "next_opening", F.expr("lead(opening_rest) IGNORE NULLS OVER "
+                               "(PARTITION BY owner, hour ORDER BY opened, kind)"))
+    hours = within.groupBy("owner", "hour").agg(*(F.max(c).alias(c) for c in _SIDES))
+    hours = _best_before(hours, ["owner"], [F.asc("hour")], "closing")
+    hours = _best_before(hours, ["owner"], [F.desc("hour")], "opening")
+    # Most hours neither reach into others nor are reached.
+    reached = ((F.col("closing_before.value") > -F.col("opening.value"))
+               | (-F.col("opening_before.value") < F.col("closing.value")))
+    outside = hours.where(reached).select(
+        "owner", "hour", *(F.col(f"{c}_before").alias(f"{c}_outside") for c in _SIDES))
+
+    def of_another_kind(*leaders: str) -> list[Column]:
+        return [F.when(F.col(c)["kind"] != F.col("kind"), F.col(c)["value"]) for c in leaders]
+
+    found = within.join(outside, ["owner", "hour"], "left").select(
+        "owner", "opened", "closed",
+        F.greatest(*of_another_kind("closing_before", "closing_outside"),
+                   "closing_rest_before", "closing_rest_outside").alias("last_closing"),
+        (-F.greatest(*of_another_kind("opening_outside"), "next_opening", "opening_rest_outside"))
+        .alias("next_opening"))
+    at_start = F.col("last_closing") > F.col("opened")
     return found.groupBy("owner").agg(
-        F.sum("n").alias("intervals"),
-        F.coalesce(F.sum(F.when(F.col("overlaps") > 0, F.col("n"))), nothing).alias("clashing"),
-        F.timestamp_micros(F.min(F.when(F.col("open_at_start") > 0, F.col("opened"))))
-        .alias("first_clash_at")).where("clashing > 0").withColumnRenamed("owner", owner)
+        F.count(F.lit(1)).alias("intervals"),
+        F.count_if(at_start | (F.col("next_opening") < F.col("closed"))).alias("clashing"),
+        F.timestamp_micros(F.min(F.when(at_start, F.col("opened")))).alias("first_clash_at")
+    ).where("clashing > 0").withColumnRenamed("owner", owner)

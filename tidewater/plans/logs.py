@@ -93,8 +93,9 @@ def shared_account_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     address = F.get(split_fields("value"), 2)
     sessions = _valid_sessions(spark, tables_dir).select(
-        "user_id", "session_id", address.alias("client_ip"), "login", "logout").distinct()
-    return concurrency.clashes(sessions, "user_id", "client_ip", "login", "logout").toDF(
+        "user_id", "session_id", address.alias("client_ip"), "login", "logout")
+    return concurrency.clashes(
+        sessions, "user_id", "client_ip", "login", "logout", distinct=True).toDF(
         "user_id", "sessions", "clashing_sessions", "first_clash_at")
 
 
