@@ -218,6 +218,15 @@ def test_word_index_reads_one_bucket(spark, scratch):
         assert "PartitionFilters: [isnotnull(bucket" in rows._jdf.queryExecution().toString()
 
 
+def test_word_index_lists_repeated_lines_once(spark):
+    rows = [("a", 7, "x X"), ("a", 7, "x"), ("a", 3, "x"), ("a", None, "x"), (None, 5, "x"), ("b", 1, None),
+            ("b", None, "y")]
+    index = words.word_index(spark.createDataFrame(rows, "file string, line long, value string")
+                             .repartition(4), "file", "line")
+    assert {(r.word, r.file): (r["count"], r.line_nos) for r in index.collect()} == {
+        ("x", "a"): (5, [3, 7]), ("x", None): (1, [5]), ("y", "b"): (1, [])}
+
+
 def test_keywords_leave_out_words_of_every_file(spark):
     rows = [("a", "the Cat cat"), ("a", "the dog"), ("b", "THE dog"), ("c", "the  bird"), ("d", "the")]
     found = words.keywords(spark.createDataFrame(rows, "file string, value string"), "file")

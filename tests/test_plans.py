@@ -82,3 +82,7 @@ def shuffles(df) -> int:
 def test_shared_accounts_deal_sessions_once(spark, tables):
     # The sessions, read for the sums per hour and for the result; then hours there and back, and users.
     assert shuffles(logs.shared_account_report(spark, tables)) <= 5
+
+
+def test_word_index_shuffles_once(spark, tables):
+    assert shuffles(text_jobs.word_index_job(spark, tables)) == 1

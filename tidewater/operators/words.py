@@ -41,14 +41,13 @@ def word_frequency(lines: DataFrame, col: str = "value", keep_empty: bool = True
 def word_index(lines: DataFrame, document: str, line_no: str, col: str = "value") -> DataFrame:
     """Where each lower-cased word stands: word, document, count and line_nos, ascending.
 
-    Words are counted per line first, so a frequent word reaches its group once
-    for each line that holds it.
+    Every task gathers the lines of a word in a document before the one shuffle,
+    so the word and the document travel once per task, not once per line.
     """
     found = (lines.select(document, line_no, F.explode(ascii_whitespace_tokens(col)).alias("token"))
-             .where("token <> ''").groupBy(F.lower("token").alias("word"), document, line_no)
-             .agg(F.count(F.lit(1)).alias("count")))
-    return found.groupBy("word", document).agg(
-        F.sum("count").alias("count"), F.sort_array(F.collect_list(line_no)).alias("line_nos"))
+             .where("token <> ''"))
+    return found.groupBy(F.lower("token").alias("word"), document).agg(
+        F.count(F.lit(1)).alias("count"), F.sort_array(F.collect_set(line_no)).alias("line_nos"))
 
 
 def _bucket(word: Column, buckets: int) -> Column:
