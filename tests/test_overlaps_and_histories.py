@@ -235,6 +235,14 @@ def test_keywords_leave_out_words_of_every_file(spark):
         ("b", 1, "dog", 1, 2, round(math.log(2), 9)), ("c", 1, "bird", 1, 1, round(math.log(4), 9))}
 
 
+def test_keywords_of_repeated_lines_and_lines_without_a_file(spark):
+    rows = [("a", "Cat"), ("a", "cat"), ("a", None), ("b", "dog"), ("c", ""), (None, "cat"), (None, "owl")]
+    found = words.keywords(spark.createDataFrame(rows, "file string, value string"), "file")
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", 1, "cat", 2, 2, round(2 * math.log(3 / 2), 9)), ("b", 1, "dog", 1, 1, round(math.log(3), 9)),
+        (None, 1, "owl", 1, 1, round(math.log(3), 9)), (None, 2, "cat", 1, 2, round(math.log(3 / 2), 9))}
+
+
 def test_incomplete_rows_are_scored_by_what_they_have(spark):
     rng = random.Random(3)
     train = [(c, rng.gauss(c, 1), rng.gauss(-c, 2)) for c in (1, 2) for _ in range(30 * c)]

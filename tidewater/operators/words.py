file_keywords: count the files of a word without a join

Symptom: Finding the keywords of each file shuffled six times its input and split all text twice.
Evidence: The plan counted words per file once for the scores and again for the number of files that hold a word, then joined both: 123 MB of shuffle written and read on 0.02 GB of text lines, and two passes that split lines into words.
Fix: Count words per file once, deal these counts by word, and take the number of files from a window over each word's rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 533 -> 360 s, shuffle 1.28 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.20 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 510 -> 436 MB; at 6 GB of input CPU 2064 -> 1613 s, shuffle 8.33 -> 5.82 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 1.19 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 845 -> 805 MB; with hot keys, at 1 GB of input CPU 435 -> 396 s, shuffle 1.15 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.20 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 510 -> 436 MB.

@@ -80,18 +80,20 @@ def keywords(lines: DataFrame, document: str, col: str = "value", count: int = 1
     A word's score is its occurrences in the document times the logarithm of
     all documents over those that hold it, rounded to 9 decimals. Returns the
     ``count`` best with a score above 0: the document, position (from 1), word,
-    count, files and score. Ties go by word in byte order. Words of every
-    document score 0 and leave before anything is joined on them.
+    count, files and score. Ties go by word in byte order.
+
+    The counts per document and word are dealt by word once; the documents that
+    hold a word are its rows there, so nothing is joined.
     """
     total = lines.agg(F.count_distinct(document)).scalar()
     words = (lines.select(document, F.explode(ascii_whitespace_tokens(col)).alias("token"))
              .where("token <> ''").groupBy(document, F.lower("token").alias("word"))
              .agg(F.count(F.lit(1)).alias("count")))
-    spread = (words.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
-              .where(F.col("files") < total))
+    files = F.count(F.lit(1)).over(Window.partitionBy("word"))
     score = F.round(F.col("count") * F.log(total / F.col("files")), 9)
     best = Window.partitionBy(document).orderBy(F.desc("score"), "word")
-    return (words.join(spread, "word").withColumn("score", score).where("score > 0")
+    return (words.withColumn("files", files).where(F.col("files") < total)
+            .withColumn("score", score).where("score > 0")
             .withColumn("position", F.row_number().over(best)).where(F.col("position") <= count)
             .select(document, "position", "word", "count", "files", "score"))
 
